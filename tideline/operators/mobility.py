@@ -23,7 +23,11 @@ from tideline.operators.ranking import arg_max
 from tideline.operators.sightings import valid_sightings
 
 DEFAULT_MAX_GAP_S = 3600
-DAY_WINDOW = Window.partitionBy("imsi", "day").orderBy("epoch_s")
+
+
+def day_window():
+    """Each subscriber-day in time order."""
+    return Window.partitionBy("imsi", "day").orderBy("epoch_s")
 
 
 def dedup_seconds(sightings: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def dedup_seconds(sightings: DataFrame) -> DataFrame:
 
 def trajectory(dedup: DataFrame) -> DataFrame:
     """Each subscriber-day's sightings numbered from 1 in time order."""
-    return dedup.select("imsi", "day", F.row_number().over(DAY_WINDOW).cast("bigint").alias("seq"),
+    return dedup.select("imsi", "day", F.row_number().over(day_window()).cast("bigint").alias("seq"),
                         "ts", "loc", "epoch_s")
 
 
@@ -43,7 +47,7 @@ def all_intervals(dedup: DataFrame) -> DataFrame:
 
     Includes zero-length closing intervals (a last sighting at 23:59:59).
     """
-    end = F.coalesce(F.lead("epoch_s").over(DAY_WINDOW), times.end_of_day(F.col("day")))
+    end = F.coalesce(F.lead("epoch_s").over(day_window()), times.end_of_day(F.col("day")))
     return dedup.withColumn("end_s", end).withColumn("gap_s", F.col("end_s") - F.col("epoch_s"))
 
 
@@ -91,11 +95,16 @@ def dwell_time_by_feed(sightings: DataFrame, max_gap_seconds: int = DEFAULT_MAX_
                     (F.col("dwell_seconds") / 60).alias("dwell_minutes"))
 
 
-def dwell_report_lines(dwell: DataFrame) -> DataFrame:
-    """Text lines: a tab, then ``imsi|loc|MM-dd|minutes`` with minutes as a 32-bit float."""
+def report_line():
+    """A tab, then ``imsi|loc|MM-dd|minutes``; minutes print as a 32-bit float (``70.0``)."""
     minutes = (F.col("dwell_seconds") / 60).cast("float").cast("string")
     body = F.concat_ws("|", "imsi", "loc", F.date_format("day", "MM-dd"), minutes)
-    return dwell.select(F.concat(F.lit("\t"), body).alias("line"))
+    return F.concat(F.lit("\t"), body)
+
+
+def dwell_report_lines(dwell: DataFrame) -> DataFrame:
+    """The dwell report as text lines, one per dwell row; the year is not printed."""
+    return dwell.select(report_line().alias("line"))
 
 
 def power_off_gaps(dedup: DataFrame, max_gap_seconds: int = DEFAULT_MAX_GAP_S) -> DataFrame:
@@ -153,8 +162,8 @@ def top_cell_per_subscriber(dwell: DataFrame) -> DataFrame:
 
 def cell_transitions(dedup: DataFrame, within_seconds: int = DEFAULT_MAX_GAP_S) -> DataFrame:
     """Moves between consecutive sightings of a subscriber-day at different cells."""
-    nxt_loc = F.lead("loc").over(DAY_WINDOW)
-    nxt_s = F.lead("epoch_s").over(DAY_WINDOW)
+    nxt_loc = F.lead("loc").over(day_window())
+    nxt_s = F.lead("epoch_s").over(day_window())
     m = dedup.select("imsi", F.col("loc").alias("from_loc"), nxt_loc.alias("to_loc"),
                      (nxt_s - F.col("epoch_s")).alias("dt"))
     m = m.where(F.col("to_loc").isNotNull() & (F.col("from_loc") != F.col("to_loc")))
@@ -181,9 +190,9 @@ def cell_presence(sightings: DataFrame, bucket: str = "day", approx_rsd: float |
 def subscriber_cell_visits(dedup: DataFrame, max_gap_seconds: int = DEFAULT_MAX_GAP_S) -> DataFrame:
     """Maximal runs of consecutive sightings of a subscriber-day at one cell."""
     iv = all_intervals(dedup)
-    changed = F.lag("loc").over(DAY_WINDOW).isNull() | (F.lag("loc").over(DAY_WINDOW) != F.col("loc"))
+    changed = F.lag("loc").over(day_window()).isNull() | (F.lag("loc").over(day_window()) != F.col("loc"))
     run_no = F.sum(F.col("_chg").cast("int")).over(
-        DAY_WINDOW.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        day_window().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     marked = iv.withColumn("_chg", changed).withColumn("_run", run_no)
     g = F.col("gap_s")
     v = marked.groupBy("imsi", "day", "_run").agg(

@@ -144,3 +144,21 @@ def feed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_dwell_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.dwell_quantiles(dwell_time(spark, tables_dir))
+
+
+def cell_movement_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells connected by subscriber moves within an hour (connected components)."""
+    from pyspark.sql import functions as F
+
+    from tideline.operators.graph import connected_components
+    s = _sightings(spark, tables_dir)
+    nodes = SG.valid_sightings(s).select(F.col("loc").alias("id")).distinct()
+    moves = M.cell_transitions(M.dedup_seconds(s)).where(F.col("within_hour") > 0)
+    cc = connected_components(nodes, moves.select(F.col("from_loc").alias("src"), F.col("to_loc").alias("dst")))
+    return cc.select(F.col("id").alias("loc"), "component", "component_size")
+
+
+def subscriber_mobility_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers clustered by when and how widely they move (k-means on dwell profiles)."""
+    from tideline.operators.models import mobility_clusters, mobility_profiles
+    return mobility_clusters(mobility_profiles(M.active_intervals(_dedup(spark, tables_dir))))

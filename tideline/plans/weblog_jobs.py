@@ -163,3 +163,21 @@ def approx_daily_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.heavy_hitter_pages(_log(spark, tables_dir), share=0.01)
+
+
+def hourly_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day views per hour from the last week of hourly views."""
+    from tideline.operators.models import hourly_forecast
+    return hourly_forecast(views_by_hour(spark, tables_dir))
+
+
+def traffic_anomaly_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged hours whose views or error share stray from the same hour on other days."""
+    from tideline.operators.models import anomaly_hours
+    return anomaly_hours(_log(spark, tables_dir))
+
+
+def crawler_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client addresses labelled automated or human from their behaviour."""
+    from tideline.operators.models import crawler_scores
+    return crawler_scores(_log(spark, tables_dir, keep=("line_id", "line")))
