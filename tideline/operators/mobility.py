@@ -73,6 +73,13 @@ def dwell_from_intervals(active: DataFrame) -> DataFrame:
     return g.select("imsi", "loc", "day", "dwell_seconds", (F.col("dwell_seconds") / 60).alias("dwell_minutes"))
 
 
+def dwell_from_dedup(dedup: DataFrame, max_gap_seconds: int = DEFAULT_MAX_GAP_S) -> DataFrame:
+    """Dwell from one-per-second sightings ``imsi, day, epoch_s, loc``."""
+    a = all_intervals(dedup).where((F.col("gap_s") > 0) & (F.col("gap_s") <= max_gap_seconds))
+    g = a.groupBy("imsi", "day", "loc").agg(F.sum("gap_s").cast("bigint").alias("dwell_seconds"))
+    return g.select("imsi", "loc", "day", "dwell_seconds", (F.col("dwell_seconds") / 60).alias("dwell_minutes"))
+
+
 def dwell_time(sightings: DataFrame, max_gap_seconds: int = DEFAULT_MAX_GAP_S) -> DataFrame:
     """``imsi, loc, day, dwell_seconds, dwell_minutes`` from a sightings table."""
     return dwell_from_intervals(active_intervals(dedup_seconds(sightings), max_gap_seconds))
