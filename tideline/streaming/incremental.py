@@ -134,6 +134,16 @@ def upsert_sightings(spark: SparkSession, batch_lines: DataFrame, root: str, wit
     valid sighting.
     """
     recover(spark, root)
+    batch_id = stage_batch(spark, batch_lines, root, with_dwell, prefix, max_gap_seconds, batch_id)
+    if batch_id is not None:
+        _apply(spark, root, batch_id)
+    return batch_id
+
+
+def stage_batch(spark: SparkSession, batch_lines: DataFrame, root: str, with_dwell: bool = True,
+                prefix: str = "POS", max_gap_seconds: int = M.DEFAULT_MAX_GAP_S,
+                batch_id: str | None = None) -> str | None:
+    """Write the new content of the day partitions a batch touches, and mark it staged."""
     batch_id = batch_id or uuid.uuid4().hex
     b = SG.valid_sightings(SG.sightings(batch_lines, prefix)).groupBy("imsi", "day", "epoch_s") \
         .agg(F.max("loc").alias("loc"))
@@ -159,7 +169,6 @@ def upsert_sightings(spark: SparkSession, batch_lines: DataFrame, root: str, wit
             rows = kept.select(*fresh.columns).unionByName(fresh)
         rows.write.mode("overwrite").partitionBy("day").parquet(f"{stage}/dwell")
     _mark(spark, root, batch_id, "staged")
-    _apply(spark, root, batch_id)
     return batch_id
 
 
