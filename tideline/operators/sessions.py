@@ -12,30 +12,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.operators.weblog import on_pages, timed
+from tideline.session import checkpoint_root
 
 DEFAULT_SESSION_GAP_S = 1800
 DEFAULT_MAX_GAP_S = 3600
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Materialize counts that feed two branches of a plan, once.
+
+    The counts are written to the shared checkpoint folder, so the log is
+    parsed once, the lineage is cut, and a lost executor does not send the
+    job back to the raw lines.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def visitor_sessions(log: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S) -> DataFrame:
     """Visits: a client's valid timed lines split where silence exceeds ``gap_seconds``.
 
-    Exactly ``gap_seconds`` continues a visit; lines sharing a second never split one.
+    Exactly ``gap_seconds`` continues a visit; lines sharing a second never
+    split one.  Lines are first counted per (client, second, request); the
+    ordered window runs over the client's distinct seconds only, and the
+    visit each second opens is joined back to the counts.
     """
     base = timed(log).select("remote_addr", F.unix_seconds("ts").alias("epoch"), "request")
-    per_req = base.groupBy("remote_addr", "epoch", "request").agg(F.count(F.lit(1)).alias("n"))
-    per_sec = per_req.groupBy("remote_addr", "epoch").agg(F.sum("n").alias("n"))
+    per_req = _shared(base.groupBy("remote_addr", "epoch", "request").agg(F.count(F.lit(1)).alias("n")))
+    seconds = per_req.select("remote_addr", "epoch").distinct()
     w = Window.partitionBy("remote_addr").orderBy("epoch")
     prev = F.lag("epoch").over(w)
-    starts = per_sec.withColumn("_new", prev.isNull() | (F.col("epoch") - prev > gap_seconds))
+    starts = seconds.withColumn("_new", prev.isNull() | (F.col("epoch") - prev > gap_seconds))
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = starts.withColumn("start", F.max(F.when(F.col("_new"), F.col("epoch"))).over(run))
-    sessions = marked.groupBy("remote_addr", "start").agg(
-        F.max("epoch").alias("end"), F.sum("n").cast("bigint").alias("requests"))
-    members = per_req.join(marked.select("remote_addr", "epoch", "start"), ["remote_addr", "epoch"])
-    distinct = members.groupBy("remote_addr", "start").agg(
+    marked = starts.select("remote_addr", "epoch",
+                           F.max(F.when(F.col("_new"), F.col("epoch"))).over(run).alias("start"))
+    members = per_req.join(marked, ["remote_addr", "epoch"])
+    out = members.groupBy("remote_addr", "start").agg(
+        F.max("epoch").alias("end"), F.sum("n").cast("bigint").alias("requests"),
         F.count_distinct("request").alias("distinct_requests"))
-    out = sessions.join(distinct, ["remote_addr", "start"])
     return out.select(
         "remote_addr",
         F.timestamp_seconds("start").alias("session_start"),
@@ -61,18 +75,21 @@ def time_on_page(log: DataFrame, pages: DataFrame, max_gap_seconds: int = DEFAUL
     Within one second the gap is 0, so only the last line of a second (largest
     ``line_id``) can carry a positive gap: to the client's next second.  Gaps
     above ``max_gap_seconds`` are dropped, and a client's last line has none.
+    Lines are first counted per (client, second, request), and both the
+    per-page line counts and the per-second last request come from that.
     """
     base = timed(log).select("remote_addr", F.unix_seconds("ts").alias("epoch"), "line_id", "request")
-    last = base.groupBy("remote_addr", "epoch").agg(F.max_by("request", "line_id").alias("request"))
+    per_req = _shared(base.groupBy("remote_addr", "epoch", "request").agg(
+        F.count(F.lit(1)).alias("n"), F.max("line_id").alias("last_id")))
+    last = per_req.groupBy("remote_addr", "epoch").agg(F.max_by("request", "last_id").alias("request"))
     w = Window.partitionBy("remote_addr").orderBy("epoch")
-    gap = F.lead("epoch").over(w) - F.col("epoch")
-    gaps = last.withColumn("gap", gap)
+    gaps = last.withColumn("gap", F.lead("epoch").over(w) - F.col("epoch"))
     ends = on_pages(gaps, pages).groupBy("request").agg(
         F.sum(F.when(F.col("gap") <= max_gap_seconds, F.col("gap"))).alias("seconds"),
         F.count(F.when(F.col("gap").isNull() | (F.col("gap") > max_gap_seconds), F.lit(1))).alias("untimed"))
-    lines = on_pages(base, pages).groupBy("request").agg(F.count(F.lit(1)).alias("lines"))
+    lines = on_pages(per_req, pages).groupBy("request").agg(F.sum("n").alias("lines"))
     out = lines.join(ends, "request", "left").select(
         "request",
         F.coalesce(F.col("seconds"), F.lit(0)).cast("bigint").alias("seconds"),
-        (F.col("lines") - F.coalesce(F.col("untimed"), F.lit(0))).alias("timed_views"))
+        (F.col("lines") - F.coalesce(F.col("untimed"), F.lit(0))).cast("bigint").alias("timed_views"))
     return out.where(F.col("timed_views") >= 1)

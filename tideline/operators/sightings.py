@@ -20,17 +20,24 @@ def route(lines: DataFrame, prefix: str = FD.DEFAULT_POSITION_PREFIX) -> DataFra
 
 
 def _parsed(lines: DataFrame, prefix: str) -> DataFrame:
-    """One scan: fields split once, layout picked per row."""
+    """One scan: fields split once, layout picked per row, time parsed once.
+
+    ``_f`` holds the fields and ``_e`` the epoch seconds of the time field;
+    both come from one-row generators, so every derived column reads them
+    instead of re-splitting or re-parsing.
+    """
     pos = FD.is_position_file(F.col("file_name"), prefix)
-    return lines.select(
+    split = lines.select(
         "line_id", "file_name", "line",
         F.when(pos, F.lit("position")).otherwise(F.lit("network")).alias("source"),
         F.explode(F.array(FD.fields(F.col("line")))).alias("_f"))
+    time_text = F.when(F.col("source") == "position", F.get(F.col("_f"), 4)).otherwise(F.get(F.col("_f"), 3))
+    return split.select("*", F.explode(F.array(times.feed_epoch(time_text))).alias("_e"))
 
 
-def _typed(df: DataFrame, names: tuple[str, ...], min_fields: int, time_field: int) -> DataFrame:
+def _typed(df: DataFrame, names: tuple[str, ...], min_fields: int) -> DataFrame:
     f = F.col("_f")
-    epoch = times.feed_epoch(F.get(f, time_field))
+    epoch = F.col("_e")
     reason = (F.when(F.size(f) < min_fields, F.lit("short_line"))
               .when(epoch.isNull(), F.lit("bad_time")))
     cols = [F.get(f, i).alias(n) for i, n in enumerate(names)]
@@ -40,7 +47,7 @@ def _typed(df: DataFrame, names: tuple[str, ...], min_fields: int, time_field: i
 def parse_position(lines: DataFrame, prefix: str = FD.DEFAULT_POSITION_PREFIX) -> DataFrame:
     """Position-feed rows: ``imsi, imei, update_type, loc, time_text, ts, reject_reason``."""
     rows = _parsed(lines, prefix).where(F.col("source") == "position")
-    return _typed(rows, FD.POSITION_FIELDS, 5, 4)
+    return _typed(rows, FD.POSITION_FIELDS, 5)
 
 
 def parse_network(lines: DataFrame, prefix: str = FD.DEFAULT_POSITION_PREFIX) -> DataFrame:
@@ -49,7 +56,7 @@ def parse_network(lines: DataFrame, prefix: str = FD.DEFAULT_POSITION_PREFIX) ->
     A missing url alone does not reject the line.
     """
     rows = _parsed(lines, prefix).where(F.col("source") == "network")
-    return _typed(rows, FD.NETWORK_FIELDS, 4, 3)
+    return _typed(rows, FD.NETWORK_FIELDS, 4)
 
 
 def sightings(lines: DataFrame, prefix: str = FD.DEFAULT_POSITION_PREFIX,
@@ -63,9 +70,8 @@ def sightings(lines: DataFrame, prefix: str = FD.DEFAULT_POSITION_PREFIX,
     f = F.col("_f")
     is_pos = F.col("source") == "position"
     loc = F.when(is_pos, F.get(f, 3)).otherwise(F.get(f, 2))
-    time_text = F.when(is_pos, F.get(f, 4)).otherwise(F.get(f, 3))
     min_fields = F.when(is_pos, F.lit(5)).otherwise(F.lit(4))
-    epoch = times.feed_epoch(time_text)
+    epoch = F.col("_e")
     reason = (F.when(F.size(f) < min_fields, F.lit("short_line"))
               .when(epoch.isNull(), F.lit("bad_time")))
     return p.select(
@@ -112,12 +118,9 @@ def device_counts(lines: DataFrame, prefix: str = FD.DEFAULT_POSITION_PREFIX) ->
     """Per subscriber: distinct devices, the device of its earliest sighting, and lines."""
     p = _parsed(lines, prefix)
     f = F.col("_f")
-    is_pos = F.col("source") == "position"
-    time_text = F.when(is_pos, F.get(f, 4)).otherwise(F.get(f, 3))
-    min_fields = F.when(is_pos, F.lit(5)).otherwise(F.lit(4))
-    epoch = times.feed_epoch(time_text)
-    ok = (F.size(f) >= min_fields) & epoch.isNotNull()
-    rows = p.where(ok).select(F.get(f, 0).alias("imsi"), F.get(f, 1).alias("imei"), epoch.alias("epoch"))
+    min_fields = F.when(F.col("source") == "position", F.lit(5)).otherwise(F.lit(4))
+    ok = (F.size(f) >= min_fields) & F.col("_e").isNotNull()
+    rows = p.where(ok).select(F.get(f, 0).alias("imsi"), F.get(f, 1).alias("imei"), F.col("_e").alias("epoch"))
     first = F.min(F.struct(F.col("epoch"), F.col("imei")))
     g = rows.groupBy("imsi").agg(F.count_distinct("imei").alias("devices"), first.alias("_first"),
                                  F.count(F.lit(1)).alias("lines"))

@@ -38,16 +38,19 @@ def parse_access_log(lines: DataFrame, keep: Sequence[str] = ("line_id",),
     t = F.col("_t")
     n = F.size(t)
     ok = n >= W.MIN_TOKENS
+    time_local = F.when(ok, F.substring(W.token(t, 3), 2, 1 << 30))
+    # The epoch is also produced by a one-row generator, so the strict time
+    # parse runs once per line however many columns derive from it.
+    timed_tok = tok.select(*keep, "_t", F.explode(F.array(times.log_epoch(time_local))).alias("_e"))
+    epoch = F.col("_e")
 
     def field(i: int):
         return F.when(ok, W.token(t, i))
 
-    time_local = F.when(ok, F.substring(W.token(t, 3), 2, 1 << 30))
     status = F.when(ok, W.digits_as(W.token(t, 8), "int"))
-    epoch = times.log_epoch(time_local)
     referer = field(10)
     reason = W.reject_reason(n, status, error_from)
-    return tok.select(
+    return timed_tok.select(
         *keep,
         field(0).alias("remote_addr"),
         field(1).alias("remote_user"),

@@ -8,11 +8,12 @@ from tideline.operators import mobility as M
 from tideline.operators import sightings as SG
 from tideline.session import use_utc
 from tideline.sources import read_table
+from tideline.sources.tables import spread_input
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "feed_lines")
+    return spread_input(read_table(spark, tables_dir, "feed_lines"))
 
 
 def _sightings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ from tideline.operators import traffic as T
 from tideline.operators import weblog as W
 from tideline.session import use_utc
 from tideline.sources import read_table
+from tideline.sources.tables import spread_input
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "weblog_lines")
+    return spread_input(read_table(spark, tables_dir, "weblog_lines"))
 
 
 def _log(spark: SparkSession, tables_dir: str, keep=("line_id",)) -> DataFrame:
@@ -86,7 +87,8 @@ def views_by_page_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.repeated_lines(_lines(spark, tables_dir))
+    use_utc(spark)
+    return T.repeated_lines(read_table(spark, tables_dir, "weblog_lines"))
 
 
 def unique_ips_by_page_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,3 +37,16 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = spark.read.schema(TEXT_SCHEMA).text(paths)
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` tasks when its scan has fewer splits.
+
+    Parsing is CPU-bound, so an input stored as a few large row groups would
+    otherwise be parsed by a few cores.  A large input has many splits, and
+    then this returns ``df`` unchanged (no shuffle is added).
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
