@@ -90,3 +90,13 @@ def test_invariants_on_table(spark, data_dir):
     assert sorted(base.collect()) == sorted(shuffled.collect())
     per_day = base.groupBy("imsi", "day").agg(F.sum("dwell_seconds").alias("s"))
     assert per_day.where("s > 86399").count() == 0
+
+
+def test_minutes_print_as_shortest_float(spark):
+    import numpy as np
+    df = spark.range(1, 86400).select(F.col("id").alias("dwell_seconds"))
+    got = df.select("dwell_seconds", (F.col("dwell_seconds") / 60).cast("float").cast("string").alias("m")).collect()
+    for r in got:
+        want = np.format_float_positional(np.float32(r.dwell_seconds / 60), unique=True, trim="0")
+        want = want + "0" if want.endswith(".") else want
+        assert r.m == want, r.dwell_seconds
