@@ -202,8 +202,8 @@ def subscriber_cell_visits(dedup: DataFrame, max_gap_seconds: int = DEFAULT_MAX_
         day_window().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     marked = iv.withColumn("_chg", changed).withColumn("_run", run_no)
     g = F.col("gap_s")
-    v = marked.groupBy("imsi", "day", "_run").agg(
-        F.first("loc").alias("loc"), F.min("epoch_s").alias("_start"), F.max("end_s").alias("_end"),
+    v = marked.groupBy("imsi", "day", "_run", "loc").agg(
+        F.min("epoch_s").alias("_start"), F.max("end_s").alias("_end"),
         F.count(F.lit(1)).alias("sightings"),
         F.coalesce(F.sum(F.when((g > 0) & (g <= max_gap_seconds), g)), F.lit(0)).cast("bigint")
         .alias("active_seconds"))

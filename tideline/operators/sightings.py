@@ -98,8 +98,7 @@ def feed_file_quality(lines: DataFrame, prefix: str = FD.DEFAULT_POSITION_PREFIX
     """Per feed file: layout, lines, and lines rejected by reason."""
     s = sightings(lines, prefix, keep=("file_name",))
     r = F.col("reject_reason")
-    return s.groupBy("file_name").agg(
-        F.first("source").alias("feed"),
+    return s.groupBy("file_name", F.col("source").alias("feed")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(r == "short_line", F.lit(1))).alias("short_lines"),
         F.count(F.when(r == "bad_time", F.lit(1))).alias("bad_time_lines"),

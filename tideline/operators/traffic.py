@@ -78,7 +78,7 @@ def traffic_report(log: DataFrame, pages: DataFrame) -> DataFrame:
     )).alias("p")).select("p.*").where(F.col("key").isNotNull())
     per_sub = pairs.groupBy("metric", "key", "sub").agg(F.count(F.lit(1)).alias("n"))
     return per_sub.groupBy("metric", "key").agg(
-        F.when(F.first("metric") == "page_unique_ips", F.count(F.lit(1))).otherwise(F.sum("n"))
+        F.when(F.col("metric") == "page_unique_ips", F.count(F.lit(1))).otherwise(F.sum("n"))
         .cast("bigint").alias("value"))
 
 
