@@ -20,7 +20,9 @@ def test_log_ingest_once_per_line(spark, tmp_path):
     root = str(tmp_path / "log")
     a, b = _batch(spark, "f1", [1, 2]), _batch(spark, "f2", [3, 4])
     assert INC.ingest_log_files(spark, a, root) is not None
-    parse_access_log(b, keep=("line_id", "file_name", "line")).write.parquet(f"{root}/rows/batch=stopped")
+    # A run stopped after writing its rows but before committing them.
+    parse_access_log(b, keep=("line_id", "file_name", "line")).write.parquet(
+        f"{root}/rows/batch=bstopped/attempt=astopped")
     assert INC.ingest_log_files(spark, a.unionByName(b), root) is not None
     assert INC.ingest_log_files(spark, a, root) is None
     got = sorted(r.line_id for r in INC.read_ingested_log(spark, root).collect())
@@ -51,15 +53,15 @@ def test_upsert_order_free_and_idempotent(spark, tmp_path):
         assert sorted(INC.read_dwell_table(spark, root).collect()) == want_dwell
 
 
-def test_recovery_applies_staged_batch(spark, tmp_path):
+def test_interrupted_version_is_ignored(spark, tmp_path):
     root = str(tmp_path / "t")
     first = feed_df(spark, [("POS_1", "1\t9\t0\tA\t2013-09-12 09:00:00")])
     second = feed_df(spark, [("POS_2", "1\t9\t0\tB\t2013-09-12 09:30:00")])
-    third = feed_df(spark, [("POS_3", "2\t9\t0\tC\t2013-09-13 23:30:00")])
     INC.upsert_sightings(spark, first, root)
-    INC.stage_batch(spark, second, root)  # a run stopped before its staged days were swapped in
+    # A run stopped after writing a new version of the day but before committing it.
+    M.dedup_seconds(sightings(second)).select("imsi", "day", "epoch_s", "loc").write.partitionBy("day") \
+        .parquet(f"{root}/sightings/version=vzzzz")
     assert {r.loc for r in INC.read_sightings_table(spark, root).collect()} == {"A"}
-    INC.upsert_sightings(spark, third, root)
-    assert {r.loc for r in INC.read_sightings_table(spark, root).collect()} == {"A", "B", "C"}
-    assert {(r.loc, r.dwell_seconds) for r in INC.read_dwell_table(spark, root).collect()} == {
-        ("A", 1800), ("C", 1799)}
+    INC.upsert_sightings(spark, second, root)
+    assert {r.loc for r in INC.read_sightings_table(spark, root).collect()} == {"A", "B"}
+    assert {(r.loc, r.dwell_seconds) for r in INC.read_dwell_table(spark, root).collect()} == {("A", 1800)}

@@ -1,183 +1,153 @@
 """Incremental jobs for files that arrive in batches, in any order, possibly twice.
 
+Nothing is overwritten or deleted; every write lands in a fresh folder and a
+commit record, written last, makes it visible (``tideline.streaming.commits``).
+
 Log ingestion (``ingest_log_files``)
-    Rows are written under a fresh batch id, rejected lines go to a
-    quarantine table, and only then is the batch's file list written.  That
-    file list is the commit record: readers see a batch only once its file
-    list exists, and later batches skip files already listed.  A stop at any
-    point leaves at most an uncommitted batch, which readers ignore and the
-    next run redoes.
+    A batch's parsed rows and its rejected lines are written, then its file
+    list is committed.  Later batches skip files already committed.  A stop at
+    any point leaves at most an uncommitted attempt, which readers ignore and
+    the next run redoes.
 
 Sightings upsert and dwell refresh (``upsert_sightings``)
-    Both tables are Parquet partitioned by ``day``.  A batch touches only the
-    days it carries: the new content of those day partitions (old rows merged
-    with the batch; dwell recomputed for the touched subscriber-days) is
-    staged first, marked staged, then swapped in with Spark's dynamic
-    partition overwrite and marked applied.  A stop during the swap is
-    repaired on the next call by applying the staged content again.  The merge
-    keeps the greatest cell per subscriber-second, so it is idempotent and
-    independent of batch order.
+    Both tables are versioned by day: a batch writes a new version of each day
+    it touches (old rows of the day merged with the batch, greatest cell per
+    subscriber-second; dwell recomputed for the touched subscriber-days, other
+    subscribers' rows of the day carried over), then commits the list of days
+    it versioned.  Readers take each day's latest committed version.  The merge
+    is idempotent and independent of batch order.  Batches are applied by one
+    writer at a time.  Superseded versions stay on disk until the owner of the
+    tables removes them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tideline.operators import mobility as M
 from tideline.operators import sightings as SG
 from tideline.operators.joins import broadcast_if_small
 from tideline.operators.weblog import parse_access_log
+from tideline.streaming import commits as C
 
 INGESTED_COLUMNS = ("line_id", "remote_addr", "request", "status", "ts", "hour_key", "http_user_agent",
                     "referer_domain", "valid", "reject_reason")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def ingest_log_files(spark: SparkSession, batch: DataFrame, table_path: str) -> str | None:
     """Add the lines of files not yet ingested; returns the committed batch id or None.
 
     ``batch`` has ``line_id, file_name, line`` and holds whole files.
     """
-    done = _read_or_none(spark, f"{table_path}/files")
+    done = C.read_committed(spark, table_path, "files") if C.committed(spark, table_path) is not None else None
     new = batch
     if done is not None:
         new = batch.join(broadcast_if_small(done.select("file_name").distinct()), "file_name", "left_anti")
     files = new.select("file_name").distinct()
     if files.isEmpty():
         return None
-    batch_id = uuid.uuid4().hex
+    batch_id = "b" + uuid.uuid4().hex
+    attempt = C.new_attempt()
     parsed = parse_access_log(new, keep=("line_id", "file_name", "line"))
-    parsed.write.parquet(f"{table_path}/rows/batch={batch_id}")
-    written = spark.read.parquet(f"{table_path}/rows/batch={batch_id}")
+    rows_path = C.attempt_path(table_path, "rows", batch_id, attempt)
+    parsed.write.parquet(rows_path)
+    written = spark.read.parquet(rows_path)
     written.where(~F.col("valid")).select("line_id", "file_name", "line", "reject_reason") \
-        .write.parquet(f"{table_path}/quarantine/batch={batch_id}")
-    files.coalesce(1).write.parquet(f"{table_path}/files/batch={batch_id}")
+        .write.parquet(C.attempt_path(table_path, "quarantine", batch_id, attempt))
+    files.coalesce(1).write.parquet(C.attempt_path(table_path, "files", batch_id, attempt))
+    C.commit(spark, table_path, batch_id, attempt)
     return batch_id
 
 
-def _committed(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(f"{table_path}/files").select("batch").distinct()
-
-
 def read_ingested_log(spark: SparkSession, table_path: str) -> DataFrame:
     """The parsed log table: rows of committed batches only."""
-    rows = spark.read.parquet(f"{table_path}/rows")
-    return rows.join(F.broadcast(_committed(spark, table_path)), "batch", "left_semi").select(*INGESTED_COLUMNS)
+    return C.read_committed(spark, table_path, "rows").select(*INGESTED_COLUMNS)
 
 
 def read_log_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
     """Rejected lines of committed batches."""
-    q = spark.read.parquet(f"{table_path}/quarantine")
-    return q.join(F.broadcast(_committed(spark, table_path)), "batch", "left_semi").drop("batch")
-
+    return C.read_committed(spark, table_path, "quarantine").drop("batch")
 
-# ----------------------------------------------------------------------------- day-partitioned upserts
 
-_LOG_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("state", T.StringType())])
+# ----------------------------------------------------------------------------- day-versioned tables
 
+_DAYS_SCHEMA = T.StructType([T.StructField("version", T.StringType(), False),
+                             T.StructField("day", T.DateType(), False)])
 
-def _replace_days(spark: SparkSession, staged_path: str, table_path: str) -> None:
-    """Swap in the day partitions present under ``staged_path``."""
-    staged = spark.read.parquet(staged_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table_path))
 
+def _new_version() -> str:
+    """Versions sort in the order batches were applied."""
+    return f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
-def _mark(spark: SparkSession, root: str, batch_id: str, state: str) -> None:
-    spark.createDataFrame([(batch_id, state)], _LOG_SCHEMA).coalesce(1).write.mode("append") \
-        .parquet(f"{root}/_log")
 
-
-def _pending(spark: SparkSession, root: str) -> list[str]:
-    """Batches staged but not applied (a bounded list of ids, read from the log)."""
-    log = _read_or_none(spark, f"{root}/_log")
+def _current(spark: SparkSession, root: str, table: str, days: list | None = None) -> DataFrame | None:
+    """Latest committed version of each day of ``table`` (optionally only ``days``)."""
+    log = C.read_or_none(spark, f"{root}/_days")
     if log is None:
-        return []
-    states = log.groupBy("batch").agg(F.collect_set("state").alias("s"))
-    rows = states.where(~F.array_contains("s", "applied")).select("batch").collect()
-    return [r.batch for r in rows]
-
-
-def _apply(spark: SparkSession, root: str, batch_id: str) -> None:
-    stage = f"{root}/_stage/{batch_id}"
-    _replace_days(spark, f"{stage}/sightings", f"{root}/sightings")
-    if _read_or_none(spark, f"{stage}/dwell") is not None:
-        _replace_days(spark, f"{stage}/dwell", f"{root}/dwell")
-    _mark(spark, root, batch_id, "applied")
-
-
-def recover(spark: SparkSession, root: str) -> None:
-    """Apply again every batch that was staged but whose swap did not finish."""
-    for batch_id in _pending(spark, root):
-        _apply(spark, root, batch_id)
+        return None
+    if days is not None:
+        log = log.where(F.col("day").isin(days))
+    latest = log.groupBy("day").agg(F.max("version").alias("version"))
+    data = C.read_or_none(spark, f"{root}/{table}")
+    if data is None:
+        return None
+    if days is not None:
+        data = data.where(F.col("day").isin(days))
+    return data.join(broadcast_if_small(latest), ["version", "day"], "left_semi").drop("version")
 
 
 def upsert_sightings(spark: SparkSession, batch_lines: DataFrame, root: str, with_dwell: bool = True,
-                     prefix: str = "POS", max_gap_seconds: int = M.DEFAULT_MAX_GAP_S,
-                     batch_id: str | None = None) -> str | None:
+                     prefix: str = "POS", max_gap_seconds: int = M.DEFAULT_MAX_GAP_S) -> str | None:
     """Merge a batch of feed lines into ``root/sightings`` and refresh ``root/dwell``.
 
     ``sightings`` holds one row per subscriber-second (greatest cell wins);
     ``dwell`` is recomputed for the subscriber-days the batch touches, and its
-    rows replace theirs.  Returns the batch id, or None for a batch with no
+    rows replace theirs.  Returns the new version, or None for a batch with no
     valid sighting.
     """
-    recover(spark, root)
-    batch_id = stage_batch(spark, batch_lines, root, with_dwell, prefix, max_gap_seconds, batch_id)
-    if batch_id is not None:
-        _apply(spark, root, batch_id)
-    return batch_id
-
-
-def stage_batch(spark: SparkSession, batch_lines: DataFrame, root: str, with_dwell: bool = True,
-                prefix: str = "POS", max_gap_seconds: int = M.DEFAULT_MAX_GAP_S,
-                batch_id: str | None = None) -> str | None:
-    """Write the new content of the day partitions a batch touches, and mark it staged."""
-    batch_id = batch_id or uuid.uuid4().hex
     b = SG.valid_sightings(SG.sightings(batch_lines, prefix)).groupBy("imsi", "day", "epoch_s") \
         .agg(F.max("loc").alias("loc"))
     days = [r.day for r in b.select("day").distinct().collect()]
     if not days:
         return None
-    stage = f"{root}/_stage/{batch_id}"
-    old = _read_or_none(spark, f"{root}/sightings")
-    merged = b
-    if old is not None:
-        merged = old.where(F.col("day").isin(days)).select("imsi", "day", "epoch_s", "loc").unionByName(b)
+    version = _new_version()
+    old = _current(spark, root, "sightings", days)
+    merged = b if old is None else old.select("imsi", "day", "epoch_s", "loc").unionByName(b)
     merged = merged.groupBy("imsi", "day", "epoch_s").agg(F.max("loc").alias("loc"))
-    merged.write.mode("overwrite").partitionBy("day").parquet(f"{stage}/sightings")
+    out = f"{root}/sightings/version={version}"
+    merged.write.partitionBy("day").parquet(out)
     if with_dwell:
-        day_sightings = spark.read.parquet(f"{stage}/sightings")
+        day_sightings = spark.read.parquet(out)
         keys = b.select("imsi", "day").distinct()
-        touched = day_sightings.join(keys, ["imsi", "day"], "left_semi")
-        fresh = M.dwell_from_dedup(touched, max_gap_seconds)
-        old_dwell = _read_or_none(spark, f"{root}/dwell")
+        fresh = M.dwell_from_dedup(day_sightings.join(keys, ["imsi", "day"], "left_semi"), max_gap_seconds)
+        old_dwell = _current(spark, root, "dwell", days)
         rows = fresh
         if old_dwell is not None:
-            kept = old_dwell.where(F.col("day").isin(days)).join(keys, ["imsi", "day"], "left_anti")
+            kept = old_dwell.join(keys, ["imsi", "day"], "left_anti")
             rows = kept.select(*fresh.columns).unionByName(fresh)
-        rows.write.mode("overwrite").partitionBy("day").parquet(f"{stage}/dwell")
-    _mark(spark, root, batch_id, "staged")
-    return batch_id
+        rows.write.partitionBy("day").parquet(f"{root}/dwell/version={version}")
+    spark.createDataFrame([(version, d) for d in days], _DAYS_SCHEMA).coalesce(1).write.mode("append") \
+        .parquet(f"{root}/_days")
+    return version
 
 
 def read_sightings_table(spark: SparkSession, root: str) -> DataFrame:
     """The deduplicated sightings table: ``imsi, ts, day, loc``."""
-    s = spark.read.parquet(f"{root}/sightings")
+    s = _current(spark, root, "sightings")
+    if s is None:
+        return spark.createDataFrame([], "imsi string, ts timestamp, day date, loc string")
     return s.select("imsi", F.timestamp_seconds("epoch_s").alias("ts"), "day", "loc")
 
 
 def read_dwell_table(spark: SparkSession, root: str) -> DataFrame:
     """The dwell table: ``imsi, loc, day, dwell_seconds, dwell_minutes``."""
-    return spark.read.parquet(f"{root}/dwell").select("imsi", "loc", "day", "dwell_seconds", "dwell_minutes")
+    d = _current(spark, root, "dwell")
+    if d is None:
+        return spark.createDataFrame([], "imsi string, loc string, day date, dwell_seconds bigint, "
+                                         "dwell_minutes double")
+    return d.select("imsi", "loc", "day", "dwell_seconds", "dwell_minutes")

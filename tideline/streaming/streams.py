@@ -1,10 +1,12 @@
 """Structured Streaming jobs over line files (``line_id, file_name, line``) landing in a folder.
 
 Every job reads with an explicit schema, keeps its progress and state in a
-checkpoint folder, and writes through ``foreachBatch`` into a folder per
-micro-batch id.  A micro-batch that is replayed after a failure rewrites its
-own folder, so each sink is exactly-once.  Running aggregates are emitted in
-update mode; their readers take, per key, the value of the latest batch.
+checkpoint folder, and writes through ``foreachBatch`` with the append-only
+commit protocol of ``tideline.streaming.commits``: a micro-batch replayed
+after a failure writes a new attempt, and readers see one committed attempt
+per micro-batch, so each sink is exactly-once.  Running aggregates are
+emitted in update mode; their readers take, per key, the value of the latest
+micro-batch.
 
 Event-time state is bounded by a watermark: lines may arrive up to
 ``lateness`` after the newest time seen (36 hours by default), which covers
@@ -23,6 +25,7 @@ from tideline.operators import sightings as SG
 from tideline.operators.joins import broadcast_if_small
 from tideline.operators.weblog import parse_access_log, timed, valid_lines
 from tideline.sources.tables import LINES_SCHEMA
+from tideline.streaming import commits as C
 from tideline.streaming import incremental
 
 DEFAULT_LATENESS = "36 hours"
@@ -41,10 +44,6 @@ def _start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None
     return w.start()
 
 
-def _batch_path(root: str, name: str, batch_id: int) -> str:
-    return f"{root}/{name}/batch_id={batch_id}"
-
-
 # ----------------------------------------------------------------------------- log streams
 
 def log_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -55,9 +54,8 @@ def log_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: st
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
-        rows.where(F.col("valid")).drop("file_name", "line").write.mode("overwrite") \
-            .parquet(_batch_path(out, "valid", batch_id))
-        rows.where(~F.col("valid")).write.mode("overwrite").parquet(_batch_path(out, "quarantine", batch_id))
+        C.write_batch({"valid": rows.where(F.col("valid")).drop("file_name", "line"),
+                       "quarantine": rows.where(~F.col("valid"))}, out, str(batch_id))
         rows.unpersist()
 
     return _start(parsed, checkpoint, sink, "append", available_now)
@@ -66,20 +64,21 @@ def log_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: st
 def read_log_ingest(spark: SparkSession, out: str) -> DataFrame:
     """All parsed rows written by ``log_ingest_stream``: valid and quarantined."""
     cols = ["line_id", "remote_addr", "request", "status", "ts", "hour_key", "valid", "reject_reason"]
-    valid = spark.read.parquet(f"{out}/valid").select(*cols)
-    rejected = spark.read.parquet(f"{out}/quarantine").select(*cols)
+    valid = C.read_committed(spark, out, "valid").select(*cols)
+    rejected = C.read_committed(spark, out, "quarantine").select(*cols)
     return valid.unionByName(rejected)
 
 
 def _update_sink(out: str) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{out}/updates/b={batch_id}")
+        C.write_batch({"updates": batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))}, out,
+                      str(batch_id))
     return sink
 
 
 def _read_updates(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    u = spark.read.parquet(f"{out}/updates").drop("b")
+    """Per key, the row emitted by the latest committed micro-batch."""
+    u = C.read_committed(spark, out, "updates").drop("batch")
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return u.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
@@ -122,18 +121,17 @@ def sightings_ingest_stream(spark: SparkSession, source: str, out: str, checkpoi
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
-        rows.drop("file_name", "line").write.mode("overwrite").parquet(_batch_path(out, "sightings", batch_id))
-        rows.where(F.col("reject_reason").isNotNull()).select(
-            "line_id", "file_name", "line", F.col("source").alias("feed"), "reject_reason") \
-            .write.mode("overwrite").parquet(_batch_path(out, "quarantine", batch_id))
+        rejected = rows.where(F.col("reject_reason").isNotNull()).select(
+            "line_id", "file_name", "line", F.col("source").alias("feed"), "reject_reason")
+        C.write_batch({"sightings": rows.drop("file_name", "line"), "quarantine": rejected}, out, str(batch_id))
         rows.unpersist()
 
     return _start(s, checkpoint, sink, "append", available_now)
 
 
 def read_sightings_ingest(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/sightings").select("line_id", "imsi", "loc", "ts", "day", "source",
-                                                         "reject_reason")
+    return C.read_committed(spark, out, "sightings").select("line_id", "imsi", "loc", "ts", "day", "source",
+                                                            "reject_reason")
 
 
 def cell_presence_stream(spark: SparkSession, source: str, out: str, checkpoint: str, prefix: str = "POS",
@@ -160,8 +158,7 @@ def dwell_time_stream(spark: SparkSession, source: str, root: str, checkpoint: s
     lines = line_stream(spark, source, files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        incremental.upsert_sightings(batch.sparkSession, batch, root, True, prefix,
-                                     batch_id=f"stream-{batch_id}")
+        incremental.upsert_sightings(batch.sparkSession, batch, root, True, prefix)
 
     return _start(lines, checkpoint, sink, "append", available_now)
 
