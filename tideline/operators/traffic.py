@@ -125,32 +125,38 @@ def with_day(df: DataFrame) -> DataFrame:
 
 
 def unique_ips_by_page_daily(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """Views and distinct addresses per tracked page and logged day (timed lines only)."""
     kept = with_day(on_pages(timed(log), pages))
     return kept.groupBy("request", "day").agg(F.count(F.lit(1)).alias("views"),
                                               F.count_distinct("remote_addr").alias("unique_ips"))
 
 
 def agent_views_by_page(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """Views of each tracked page per user-agent key."""
     kept = on_pages(valid_lines(log), pages)
     return kept.groupBy("request", "http_user_agent").agg(F.count(F.lit(1)).alias("views"))
 
 
 def ip_page_hits(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """Hits of each client address on each tracked page."""
     kept = on_pages(valid_lines(log), pages)
     return kept.groupBy("remote_addr", "request").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def referrer_page_flows(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """Views of each tracked page per referrer domain."""
     kept = on_pages(valid_lines(log), pages)
     return kept.groupBy("referer_domain", "request").agg(F.count(F.lit(1)).alias("views"))
 
 
 def page_views_by_hour(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """Views of each tracked page per logged hour (timed lines only)."""
     kept = on_pages(timed(log), pages)
     return kept.groupBy("request", "hour_key").agg(F.count(F.lit(1)).alias("views"))
 
 
 def bytes_by_page(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per tracked page: views, bytes sent (0 when none is known) and lines without a byte count."""
     kept = on_pages(valid_lines(log), pages)
     b = F.col("body_bytes_sent")
     return kept.groupBy("request").agg(

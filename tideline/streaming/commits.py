@@ -28,6 +28,7 @@ def new_attempt() -> str:
 
 
 def attempt_path(root: str, name: str, batch: str, attempt: str) -> str:
+    """Folder of one attempt of one batch of output ``name``."""
     return f"{root}/{name}/batch={batch}/attempt={attempt}"
 
 
@@ -49,6 +50,7 @@ def commit(spark: SparkSession, root: str, batch: str, attempt: str) -> None:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing is there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:

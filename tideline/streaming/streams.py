@@ -95,6 +95,7 @@ def hourly_views_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def read_hourly_views(spark: SparkSession, out: str) -> DataFrame:
+    """Current views per logged hour written by ``hourly_views_stream``."""
     return _read_updates(spark, out, ["hour_key"]).select("hour_key", "views")
 
 
@@ -108,6 +109,7 @@ def page_views_stream(spark: SparkSession, source: str, pages: DataFrame, out: s
 
 
 def read_page_views(spark: SparkSession, out: str) -> DataFrame:
+    """Current views per tracked page written by ``page_views_stream``."""
     return _read_updates(spark, out, ["request"]).select("request", "views")
 
 
@@ -130,6 +132,7 @@ def sightings_ingest_stream(spark: SparkSession, source: str, out: str, checkpoi
 
 
 def read_sightings_ingest(spark: SparkSession, out: str) -> DataFrame:
+    """All sightings rows written by ``sightings_ingest_stream``."""
     return C.read_committed(spark, out, "sightings").select("line_id", "imsi", "loc", "ts", "day", "source",
                                                             "reject_reason")
 
@@ -146,6 +149,7 @@ def cell_presence_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def read_cell_presence(spark: SparkSession, out: str) -> DataFrame:
+    """Distinct subscribers and sightings per cell and hour from ``cell_presence_stream``."""
     latest = _read_updates(spark, out, ["loc", "hour_start", "imsi"])
     return latest.groupBy("loc", "hour_start").agg(F.count(F.lit(1)).alias("subscribers"),
                                                    F.sum("n").cast("bigint").alias("sightings"))
