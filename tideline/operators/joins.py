@@ -9,12 +9,28 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _files_key(df: DataFrame, tag: str, bound: int) -> tuple | None:
+    """Key for remembering a check on a file-based DataFrame; None for other plans."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    return (id(df.sparkSession), tag, bound, df.semanticHash(), tuple(sorted(files)))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    planner is left to pick a shuffle join.
+    planner is left to pick a shuffle join.  For a DataFrame read from files,
+    the answer is remembered per session, plan and file list.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = _files_key(df, "rows", max_rows)
+    small = _CHECKED.get(key) if key is not None else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _CHECKED[key] = small
+    return F.broadcast(df) if small else df

@@ -18,9 +18,20 @@ LINES_SCHEMA = T.StructType([
 ])
 
 
+PAGES_SCHEMA = T.StructType([
+    T.StructField("page", T.StringType(), False),
+    T.StructField("section", T.StringType(), False),
+])
+
+# Known layouts of the input tables; reading with them skips schema inference.
+KNOWN_SCHEMAS = {"weblog_lines": LINES_SCHEMA, "feed_lines": LINES_SCHEMA, "tracked_pages": PAGES_SCHEMA}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """The Parquet table ``name`` under ``tables_dir``, with its known schema when there is one."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = KNOWN_SCHEMAS.get(name)
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
@@ -47,6 +58,13 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     then this returns ``df`` unchanged (no shuffle is added).
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())))
+    splits = _SPLITS.get(key)
+    if splits is None:
+        splits = _SPLITS[key] = df.rdd.getNumPartitions()
+    if splits < want:
         return df.repartition(want)
     return df
+
+
+_SPLITS: dict[tuple, int] = {}
