@@ -62,3 +62,14 @@ def test_text_scan_routes_by_file_name(spark, tmp_path):
     staged = raw.selectExpr("monotonically_increasing_id() AS line_id", "file_name", "line")
     got = {(r.loc, r.source) for r in sightings(staged).collect()}
     assert got == {("A", "position"), ("B", "network")}
+
+
+def test_text_reader_keeps_carriage_returns_on_request(spark, tmp_path):
+    f = tmp_path / "logs" / "access.log-2013091806"
+    f.parent.mkdir()
+    f.write_bytes(b"first line\r\nsecond\n\nlast")
+    default = [r.line for r in read_text_lines(spark, str(f.parent)).collect()]
+    exact = [r.line for r in read_text_lines(spark, str(f.parent), line_sep="\n").collect()]
+    assert default == ["first line", "second", "", "last"]
+    assert exact == ["first line\r", "second", "", "last"]
+    assert {r.file_name for r in read_text_lines(spark, str(f.parent)).collect()} == {"access.log-2013091806"}

@@ -39,15 +39,22 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(path)
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
     """One row per line of text files: ``file_name`` (name only, no folder) and ``line``.
 
-    ``paths`` may be files, folders or globs.  The file name comes from the
-    scan's hidden ``_metadata`` column, so no Python runs per row.
+    ``paths`` may be files, folders or globs; partition columns found in
+    ``key=value`` folders are kept.  The file name comes from the scan's hidden
+    ``_metadata`` column, so no Python runs per row.  By default ``\n``,
+    ``\r\n`` and ``\r`` all end a line; pass ``line_sep="\n"`` to keep
+    carriage returns as part of the line.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.schema(TEXT_SCHEMA).text(paths)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    reader = spark.read.schema(TEXT_SCHEMA)
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    df = reader.text(paths)
+    extra = [c for c in df.columns if c != "value"]
+    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"), *extra)
 
 
 def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
