@@ -1,4 +1,4 @@
-"""Dwell time: the reference's sample rows, edge cases and invariants."""
+"""Dwell time: two small sample feeds, edge cases and invariants."""
 
 from conftest import feed_df
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tideline.operators import mobility as M
 from tideline.operators.sightings import sightings
 
-# The reference's sample feeds: one subscriber on one day.
+# Made-up sample feeds for one subscriber on one day; the last two network rows carry an impossible date.
 POSITION = [
     "0000000001\t00000000000000000001\t1\t0000-0001\t2013-09-12 09:15:00",
     "0000000001\t00000000000000000001\t1\t0000-0002\t2013-09-12 09:30:00",
@@ -29,7 +29,7 @@ def _minutes(spark, rows):
     return {r.loc: r.dwell_minutes for r in M.dwell_time(sightings(feed_df(spark, rows))).collect()}
 
 
-def test_reference_samples(spark):
+def test_sample_feeds_merged_and_alone(spark):
     pos = [("POSITION", r) for r in POSITION]
     net = [("NETWORK", r) for r in NETWORK]
     assert _minutes(spark, pos + net) == {"0000-0001": 70.0, "0000-0002": 15.0}

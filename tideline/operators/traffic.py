@@ -1,5 +1,6 @@
-"""Access-log metrics: the four reference jobs, the two declared metrics and
-the reports built around them.  All inputs are parsed logs
+"""Access-log metrics: views per page, hits per address, views per agent and
+per hour, views per referrer domain, distinct addresses per page, and the
+reports built around them.  All inputs are parsed logs
 (``tideline.operators.weblog.parse_access_log``)."""
 
 from __future__ import annotations
