@@ -69,7 +69,7 @@ def hour_key_of_epoch(epoch: Column) -> Column:
     day = epoch_day(epoch)
     hour = F.floor(F.pmod(epoch, F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR)
     return F.concat(
-        F.year(day).cast("string"),
+        F.lpad(F.year(day).cast("string"), 4, "0"),
         F.lpad(F.month(day).cast("string"), 2, "0"),
         F.lpad(F.dayofmonth(day).cast("string"), 2, "0"),
         F.lpad(hour.cast("string"), 2, "0"),
