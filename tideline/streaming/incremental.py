@@ -48,15 +48,14 @@ def ingest_log_files(spark: SparkSession, batch: DataFrame, table_path: str) ->
     new = batch
     if done is not None:
         new = batch.join(broadcast_if_small(done.select("file_name").distinct()), "file_name", "left_anti")
-    files = new.select("file_name").distinct()
-    if files.isEmpty():
-        return None
     batch_id = "b" + uuid.uuid4().hex
     attempt = C.new_attempt()
-    parsed = parse_access_log(new, keep=("line_id", "file_name", "line"))
     rows_path = C.attempt_path(table_path, "rows", batch_id, attempt)
-    parsed.write.parquet(rows_path)
+    parse_access_log(new, keep=("line_id", "file_name", "line")).write.parquet(rows_path)
     written = spark.read.parquet(rows_path)
+    files = written.select("file_name").distinct()
+    if files.isEmpty():
+        return None
     written.where(~F.col("valid")).select("line_id", "file_name", "line", "reject_reason") \
         .write.parquet(C.attempt_path(table_path, "quarantine", batch_id, attempt))
     files.coalesce(1).write.parquet(C.attempt_path(table_path, "files", batch_id, attempt))
