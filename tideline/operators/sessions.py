@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideline.functions import times
 from tideline.operators.weblog import on_pages, timed
 from tideline.session import checkpoint_root
 
@@ -60,7 +61,7 @@ def visitor_sessions(log: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S) -
 
 def session_summary_daily(sessions: DataFrame) -> DataFrame:
     """Per day of session start: visits, visitors, mean length and depth, one-hit visits."""
-    day = F.to_date(F.col("session_start"))
+    day = times.epoch_day(F.unix_seconds("session_start"))
     return sessions.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("remote_addr").alias("visitors"),
