@@ -41,3 +41,29 @@ def test_dwell_report_and_parquet_output(spark, data_dir, tmp_path):
 def test_every_job_is_listed():
     names = cli.job_names()
     assert "dwell_time" in names and "traffic_report" in names and "views_by_page" in names
+
+
+def test_dwell_job_on_raw_feed_files(spark, tmp_path):
+    feeds = tmp_path / "feeds"
+    feeds.mkdir()
+    # Made-up feed files: the first is a position feed by its name, the second a network feed.
+    (feeds / "POS_20130912").write_text("1\t9\t0\tA\t2013-09-12 09:00:00\n1\t9\t0\tB\t2013-09-12 09:30:00\n")
+    (feeds / "NET_20130912").write_text("1\t9\tA\t2013-09-12 09:10:00\tu\n")
+    out = str(tmp_path / "dwell")
+    cli.main(["dwell_time", str(feeds), out, "--text", "--single-file"], spark=spark)
+    assert _lines(out) == ["\t1|A|09-12|30.0"]
+
+
+def test_page_report_on_raw_log_files(spark, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    # Made-up access log lines.
+    (logs / "access.log").write_text(
+        '192.0.2.1 - - [18/Sep/2013:06:49:57 +0000] "GET /a HTTP/1.1" 200 5 "-" "x y"\n'
+        '192.0.2.2 - - [18/Sep/2013:06:50:57 +0000] "GET /a HTTP/1.1" 200 5 "-" "x y"\n'
+        '192.0.2.2 - - [18/Sep/2013:06:51:57 +0000] "GET /b HTTP/1.1" 404 5 "-" "x y"\n')
+    pages = tmp_path / "pages.txt"
+    pages.write_text("/a\n/b\n")
+    out = str(tmp_path / "ips")
+    cli.main(["hits_by_ip", str(logs), out, "--text", "--pages", str(pages), "--single-file"], spark=spark)
+    assert _lines(out) == ["192.0.2.1\t1", "192.0.2.2\t1"]
