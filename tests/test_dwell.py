@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tideline.operators import mobility as M
 from tideline.operators.sightings import sightings
 
-# Made-up sample feeds for one subscriber on one day; the last two network rows carry an impossible date.
+# Small sample feeds for one subscriber on one day; the last two network rows carry an impossible date.
 POSITION = [
     "0000000001\t00000000000000000001\t1\t0000-0001\t2013-09-12 09:15:00",
     "0000000001\t00000000000000000001\t1\t0000-0002\t2013-09-12 09:30:00",
