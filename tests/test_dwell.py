@@ -100,3 +100,18 @@ def test_minutes_print_as_shortest_float(spark):
         want = np.format_float_positional(np.float32(r.dwell_seconds / 60), unique=True, trim="0")
         want = want + "0" if want.endswith(".") else want
         assert r.m == want, r.dwell_seconds
+
+
+def test_report_lines_match_python_rendering(spark, data_dir):
+    import numpy as np
+    from tideline.plans import mobility_jobs as MJ
+    d = f"{data_dir}/sf0.01"
+
+    def render(r):
+        m = np.format_float_positional(np.float32(r.dwell_seconds / 60), unique=True, trim="0")
+        m = m + "0" if m.endswith(".") else m
+        return f"\t{r.imsi}|{r.loc}|{r.day:%m-%d}|{m}"
+
+    want = sorted(render(r) for r in MJ.dwell_time(spark, d).collect())
+    got = sorted(r.line for r in MJ.dwell_report_lines(spark, d).collect())
+    assert got == want
