@@ -36,7 +36,6 @@ ROUNDS = 4
 # How the vocabulary's texts were split before byte pairs were merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MEMORY = 800_000  # words whose ids a Python worker remembers at a time
-_CODEC = pa.Codec("zstd", compression_level=3)
 
 
 def _encoding(vocabulary: bytes):
@@ -46,6 +45,14 @@ def _encoding(vocabulary: bytes):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _compressed(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
+
+
+def _restored(blob: pa.BinaryScalar, size: int) -> pa.Buffer:
+    return pa.Codec("zstd").decompress(blob.as_buffer(), size)
+
+
 class _Unsplittable(Exception):
     """White space before a blank: the blank may belong to the token before it."""
 
@@ -121,7 +128,7 @@ def packed_sequences(docs: DataFrame, vocabulary: bytes, tokens: int = SEQUENCE_
         held, ids = bytearray(), []
 
         def row(data: bytes, filled: int) -> tuple:
-            return part, place, filled // 2, list(ids), _CODEC.compress(data, asbytes=True)
+            return part, place, filled // 2, list(ids), _compressed(data)
 
         for batch in pieces(batches):
             rows = []
@@ -218,7 +225,7 @@ def write_shards(docs: DataFrame, folder: str, vocabulary_path: str | None = Non
                     finish()
                     current, temporary = shard, f"{path}/.shard-{shard:06d}-{attempt}"
                     out = store.open_output_stream(temporary)
-                out.write(_CODEC.decompress(blob.as_buffer(), width))
+                out.write(_restored(blob, width))
             yield batch.drop_columns(["blob"])
         finish()
 
