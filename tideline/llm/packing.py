@@ -206,7 +206,7 @@ def write_shards(docs: DataFrame, folder: str, vocabulary_path: str | None = Non
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permuted(index.to_numpy(), total, key))
 
-    placed = rows.join(parts, F.col("part") == F.col("of")).withColumn("slot", slot(F.col("first") + F.col("place")))
+    placed = rows.join(F.broadcast(parts), F.col("part") == F.col("of")).withColumn("slot", slot(F.col("first") + F.col("place")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
