@@ -13,12 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.batches import saved
-
-# Cells of the filter: 2 ** 27 bits are 16 MiB at most, whatever the input, so
-# the filter can be broadcast.  More texts than cells only send more rows
-# through the grouping; the result stays the same.
-FILTER_BITS = 27
-BITS_PER_BITMAP = 32768  # of Spark's bitmap functions
+from tideline.llm.filters import FILTER_BITS, bitmaps, probed
 
 
 def without_space(text: Column) -> Column:
@@ -31,19 +26,10 @@ def _cells(digest: Column, bits: int) -> list[Column]:
     return [F.conv(F.substring(digest, at, 12), 16, 10).cast("long") % F.lit(1 << bits) for at in (1, 33)]
 
 
-def _is_set(bitmap: Column, cell: Column) -> Column:
-    position = F.pmod(cell, F.lit(BITS_PER_BITMAP))
-    byte = F.conv(F.hex(F.substring(bitmap, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
-
-
 def _repeated_cells(digests: DataFrame, bits: int) -> DataFrame:
     """``bucket, bitmap`` of the cells that more than one digest row falls on."""
     hit = digests.select(F.explode(F.array(*_cells(F.col("text_sha256"), bits))).alias("cell"))
-    hit = hit.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # bitmap_bit_position and bitmap_bucket_number count from 1
-    return hit.groupBy(F.floor(F.col("cell") / BITS_PER_BITMAP).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.pmod("cell", F.lit(BITS_PER_BITMAP))).alias("bitmap"))
+    return bitmaps(hit.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
 
 
 def exact_copies(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
@@ -58,21 +44,16 @@ def exact_copies(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     digests = saved(docs.select(
         "doc_id", F.char_length(F.coalesce("text", F.lit(""))).alias("length"),
         F.sha2(without_space(F.col("text")).cast("binary"), 256).alias("text_sha256")), "digests")
-    bitmaps = F.broadcast(_repeated_cells(digests, filter_bits))
+    repeated = _repeated_cells(digests, filter_bits)
     first, second = _cells(F.col("text_sha256"), filter_bits)
-    probed = digests
-    for name, cell in (("a", first), ("b", second)):
-        side = bitmaps.select(F.col("bucket").alias(f"bucket_{name}"), F.col("bitmap").alias(f"bitmap_{name}"))
-        probed = probed.join(side, F.floor(cell / BITS_PER_BITMAP) == F.col(f"bucket_{name}"), "left")
-    repeated = _is_set(F.col("bitmap_a"), first) & _is_set(F.col("bitmap_b"), second)
-    probed = probed.select("doc_id", "length", "text_sha256", repeated.alias("repeated"))
+    checked = probed(probed(digests, first, repeated, "first"), second, repeated, "second")
 
-    suspects = probed.where("repeated").drop("repeated")
+    suspects = checked.where("first and second")
     groups = suspects.groupBy("text_sha256").agg(
         F.min(F.struct(-F.col("length"), F.col("doc_id"))).alias("best"), F.count(F.lit(1)).alias("group_size"))
     grouped = suspects.join(groups, "text_sha256").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", "text_sha256")
-    alone = probed.where("not repeated").select(
+    alone = checked.where("not (first and second)").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     return alone.unionByName(grouped).select(
         "doc_id", "keep_id", "group_size", F.equal_null("doc_id", "keep_id").alias("kept"), "text_sha256")

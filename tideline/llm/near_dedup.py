@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.batches import bound_batches, pieces, saved, utf8
+from tideline.llm.filters import bitmaps, id_cell, probed
 from tideline.llm.shingles import mixed, shingle_sets
 from tideline.operators.graph import connected_components
 
@@ -122,7 +123,10 @@ def linked(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
 def _links(rows: DataFrame, docs: DataFrame, keys: list[str]) -> DataFrame:
     """Links within each group of ``rows(pivot, member, ...)``: ``src, dst``, fewer than one per member."""
     texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), "text")
-    full = rows.join(texts, F.col("member") == F.col("text_id")).select(*keys, "member", "text")
+    wanted = bitmaps(rows.select(id_cell(F.col("member")).alias("cell")))
+    texts = probed(texts, id_cell(F.col("text_id")), wanted, "wanted").where("wanted")
+    # the few texts left are shuffled at any size, so the plan does not change as the input grows
+    full = rows.join(texts.hint("merge"), F.col("member") == F.col("text_id")).select(*keys, "member", "text")
 
     def run(group: pa.Table) -> pa.Table:
         members = group.column("member").to_numpy()
@@ -205,6 +209,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.equal_null(F.col("doc_id").cast("long"), F.col("_kept_id")), "left_semi")
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
+
+    Most rows pass straight through; only those that a filter of the dropped
+    ids lets suspect are shuffled to look their id up.
+    """
+    dropped = saved(near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped_id")), "dropped")
+    cells = bitmaps(dropped.select(id_cell(F.col("_dropped_id")).alias("cell")))
+    rows = probed(docs, id_cell(F.col("doc_id")), cells, "_suspect")
+    cleared = rows.where("_suspect").join(
+        dropped.hint("merge"), F.col("doc_id").cast("long") == F.col("_dropped_id"), "left_anti")
+    return rows.where("not _suspect").unionByName(cleared).drop("_suspect")
