@@ -18,6 +18,7 @@ from tideline.llm import (
     near_dedup,
     packing,
     quality,
+    repeats,
     secret_scan,
 )
 from tideline.session import scratch_path
@@ -75,6 +76,14 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier in the corpus."""
+    found = repeats.without_repeats(_documents(spark, tables_dir))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from every document so that sources meet their target weights."""
     plan = mixing.mix_plan(_documents(spark, tables_dir))

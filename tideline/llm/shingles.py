@@ -84,3 +84,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
             sets.append(np.zeros(0, np.uint64))
     sizes = np.array([0, *map(len, sets)])
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.cumsum(sizes)
+
+
+_RAW_VALUES = _random.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each place on, as far as they go."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    up, down = _Powers.upto(len(data))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_RAW_VALUES[data] * up[:len(data)], out=total[1:])
+    return mixed((total[size:] - total[:-size]) * down[:len(data) - size + 1])
