@@ -53,7 +53,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _cell(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
+    """Cell of each anchor, from its low bits: anchors are alike in the high ones, which choose them."""
+    return (grams & np.uint64((1 << ANCHOR_BITS) - 1)).astype(np.int64)
 
 
 def _repeated_anchors(docs: DataFrame) -> np.ndarray:
