@@ -59,9 +59,9 @@ def test_page_report_on_raw_log_files(spark, tmp_path):
     logs.mkdir()
     # Made-up access log lines.
     (logs / "access.log").write_text(
-        '192.0.2.1 - - [18/Sep/2013:06:49:57 +0000] "GET /a HTTP/1.1" 200 5 "-" "x y"\n'
-        '192.0.2.2 - - [18/Sep/2013:06:50:57 +0000] "GET /a HTTP/1.1" 200 5 "-" "x y"\n'
-        '192.0.2.2 - - [18/Sep/2013:06:51:57 +0000] "GET /b HTTP/1.1" 404 5 "-" "x y"\n')
+        '192.0.2.1 - - [12/May/2024:07:11:30 +0000] "GET /a HTTP/1.1" 200 5 "-" "x y"\n'
+        '192.0.2.2 - - [12/May/2024:07:20:57 +0000] "GET /a HTTP/1.1" 200 5 "-" "x y"\n'
+        '192.0.2.2 - - [12/May/2024:07:21:57 +0000] "GET /b HTTP/1.1" 404 5 "-" "x y"\n')
     pages = tmp_path / "pages.txt"
     pages.write_text("/a\n/b\n")
     out = str(tmp_path / "ips")

@@ -1,24 +1,16 @@
 """Dwell time: two small sample feeds, edge cases and invariants."""
 
-from conftest import feed_df
+from line_frames import feed_df
 from pyspark.sql import functions as F
 
 from tideline.operators import mobility as M
 from tideline.operators.sightings import sightings
 
-# Small sample feeds for one subscriber on one day; the last two network rows carry an impossible date.
-POSITION = [
-    "0000000001\t00000000000000000001\t1\t0000-0001\t2013-09-12 09:15:00",
-    "0000000001\t00000000000000000001\t1\t0000-0002\t2013-09-12 09:30:00",
-    "0000000001\t00000000000000000001\t1\t0000-0001\t2013-09-12 10:00:00",
-    "0000000001\t00000000000000000001\t1\t0000-0002\t2013-09-12 11:45:00",
-]
-NETWORK = [
-    "0000000001\t00000000000000000001\t0000-0001\t2013-09-12 09:45:00\twww.example.com",
-    "0000000001\t00000000000000000001\t0000-0002\t2013-09-12 10:40:00\twww.example.com",
-    "0000000001\t00000000000000000001\t0000-0002\t0000-09-00 10:40:00\twww.example.com",
-    "0000000001\t00000000000000000001\t0000-0002\t0000-09-00 10:40:00\twww.example.com",
-]
+# Made up for this test: a morning at home (H), a ride past R and work (W), then a long silence.
+POSITION = ["501\t77\t2\tH\t2024-05-14 07:05:10", "501\t77\t2\tR\t2024-05-14 07:50:10",
+            "501\t77\t3\tW\t2024-05-14 08:20:10"]
+NETWORK = ["501\t77\tH\t2024-05-14 07:35:10\tnews.example.org", "501\t77\tW\t2024-05-14 08:02:10\t",
+           "501\t77\tW\t2024-05-14 25:00:00\t"]
 
 
 def _dwell(spark, rows):
@@ -29,14 +21,15 @@ def _minutes(spark, rows):
     return {r.loc: r.dwell_minutes for r in M.dwell_time(sightings(feed_df(spark, rows))).collect()}
 
 
-def test_sample_feeds_merged_and_alone(spark):
+def test_feeds_merged_and_alone(spark):
     pos = [("POSITION", r) for r in POSITION]
     net = [("NETWORK", r) for r in NETWORK]
-    assert _minutes(spark, pos + net) == {"0000-0001": 70.0, "0000-0002": 15.0}
-    assert _minutes(spark, pos) == {"0000-0001": 15.0, "0000-0002": 30.0}
-    assert _minutes(spark, net) == {"0000-0001": 55.0}
+    # merged: H 07:05:10-07:50:10, R to 08:02:10, W to 08:20:10; the silence after that is over an hour
+    assert _minutes(spark, pos + net) == {"H": 45.0, "R": 12.0, "W": 18.0}
+    assert _minutes(spark, pos) == {"H": 45.0, "R": 30.0}
+    assert _minutes(spark, net) == {"H": 27.0}
     lines = M.dwell_report_lines(M.dwell_time(sightings(feed_df(spark, pos + net)))).collect()
-    assert "\t0000000001|0000-0001|09-12|70.0" in {r.line for r in lines}
+    assert "\t501|R|05-14|12.0" in {r.line for r in lines}
 
 
 def _one(spark, sightings_list):

@@ -1,6 +1,6 @@
 """Exactly-once ingestion and idempotent upserts on small made-up batches."""
 
-from conftest import feed_df, lines_df
+from line_frames import feed_df, lines_df
 from pyspark.sql import functions as F
 
 from tideline.operators import mobility as M
@@ -8,7 +8,7 @@ from tideline.operators.sightings import sightings
 from tideline.operators.weblog import parse_access_log
 from tideline.streaming import incremental as INC
 
-LINE = '1.1.1.{i} - - [18/Sep/2013:06:49:5{i} +0000] "GET /p HTTP/1.1" 200 5 "-" "a b"'
+LINE = '1.1.1.{i} - - [12/May/2024:07:11:3{i} +0000] "GET /p HTTP/1.1" 200 5 "-" "a b"'
 
 
 def _batch(spark, file_name, ids):

@@ -50,14 +50,6 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<line:string>" in scan
 
 
-def test_small_input_is_spread_large_is_not(spark, data_dir):
-    from tideline.sources import read_table
-    from tideline.sources.tables import spread_input
-    df = read_table(spark, f"{data_dir}/sf0.001", "weblog_lines")
-    assert spread_input(df, 64).rdd.getNumPartitions() == 64
-    assert spread_input(df, 1) is df
-
-
 def test_top_k_limits_before_shuffle(spark, data_dir):
     plan = _plan(weblog_jobs.top_pages_daily(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections import defaultdict
 
-from conftest import feed_df
+from line_frames import feed_df
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -4,7 +4,7 @@ import glob
 import os
 
 import pytest
-from conftest import feed_df, lines_df
+from line_frames import feed_df, lines_df
 from pyspark.sql.utils import AnalysisException
 
 from tideline.operators import mobility as M
@@ -42,7 +42,7 @@ def test_dwell_report_round_trip(spark, tmp_path):
 
 
 def test_traffic_reports_one_folder_per_metric(spark, tmp_path):
-    lines = lines_df(spark, ['1.1.1.1 - - [18/Sep/2013:06:49:57 +0000] "GET /p HTTP/1.1" 200 5 "-" "a b"'])
+    lines = lines_df(spark, ['1.1.1.1 - - [12/May/2024:07:11:30 +0000] "GET /p HTTP/1.1" 200 5 "-" "a b"'])
     pages = spark.createDataFrame([("/p", "s")], "page string, section string")
     out = str(tmp_path / "reports")
     write_traffic_reports(T.traffic_report(parse_access_log(lines), pages), out)
@@ -65,11 +65,11 @@ def test_text_scan_routes_by_file_name(spark, tmp_path):
 
 
 def test_text_reader_keeps_carriage_returns_on_request(spark, tmp_path):
-    f = tmp_path / "logs" / "access.log-2013091806"
+    f = tmp_path / "logs" / "access.log-2024051207"
     f.parent.mkdir()
     f.write_bytes(b"first line\r\nsecond\n\nlast")
     default = [r.line for r in read_text_lines(spark, str(f.parent)).collect()]
     exact = [r.line for r in read_text_lines(spark, str(f.parent), line_sep="\n").collect()]
     assert default == ["first line", "second", "", "last"]
     assert exact == ["first line\r", "second", "", "last"]
-    assert {r.file_name for r in read_text_lines(spark, str(f.parent)).collect()} == {"access.log-2013091806"}
+    assert {r.file_name for r in read_text_lines(spark, str(f.parent)).collect()} == {"access.log-2024051207"}

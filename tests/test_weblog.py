@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import lines_df
+from line_frames import lines_df
 from pyspark.sql import functions as F
 
 from tideline.functions import times
@@ -13,16 +13,16 @@ from tideline.operators.weblog import parse_access_log, rejects
 # Made-up lines, several deliberately malformed: an error status, a bare "-" request,
 # an unreadable time, a space inside the path and an empty line.
 EDGE_LINES = [
-    '192.0.2.1 - - [18/Sep/2013:06:49:57 +0000] "GET /page/0 HTTP/1.1" 200 512 "http://www.example.com/a" '
+    '192.0.2.1 - - [12/May/2024:07:11:30 +0000] "GET /page/0 HTTP/1.1" 200 512 "http://www.example.com/a" '
     '"Mozilla/5.0 (Windows NT 6.1) Chrome/29.0"',
-    '192.0.2.1 - sam [18/Sep/2013:06:59:59 +0800] "POST /page/0 HTTP/1.1" 399 - "-" "curl/7.29.0"  ',
-    '192.0.2.2 - - [18/Sep/2013:07:00:00 +0000] "GET /page/0 HTTP/1.1" 304 0 "-" '
+    '192.0.2.1 - sam [12/May/2024:07:59:59 +0800] "POST /page/0 HTTP/1.1" 399 - "-" "curl/7.29.0"  ',
+    '192.0.2.2 - - [12/May/2024:08:00:00 +0000] "GET /page/0 HTTP/1.1" 304 0 "-" '
     '"Mozilla/5.0 (Windows NT 10.0) Firefox/99.0"',
-    '192.0.2.2 - - [18/Sep/2013:07:01:00 +0000] "GET /page/0?x=1 HTTP/1.1" 200 9 "/local/path" "-"',
-    '192.0.2.3 - - [18/Sep/2013:07:02:00 +0000] "GET /page/1 HTTP/1.1" 400 0 "-" "-"',
-    '192.0.2.3 - - [18/Sep/2013:07:03:00 +0000] "-" 400 0 "-" "-"',
+    '192.0.2.2 - - [12/May/2024:08:01:00 +0000] "GET /page/0?x=1 HTTP/1.1" 200 9 "/local/path" "-"',
+    '192.0.2.3 - - [12/May/2024:08:02:00 +0000] "GET /page/1 HTTP/1.1" 400 0 "-" "-"',
+    '192.0.2.3 - - [12/May/2024:08:03:00 +0000] "-" 400 0 "-" "-"',
     '192.0.2.4 - - [garbage +0000] "GET /page/1 HTTP/1.1" 200 1 "-" "-"',
-    '192.0.2.5 - - [18/Sep/2013:07:04:00 +0000] "GET /a b HTTP/1.1" 200 1 "-" "-"',
+    '192.0.2.5 - - [12/May/2024:08:04:00 +0000] "GET /a b HTTP/1.1" 200 1 "-" "-"',
     "",
 ]
 PAGES = ["/page/0", "/page/1"]
@@ -44,22 +44,21 @@ def test_outcomes_per_line(spark):
     rows = {r.line_id: r for r in _log(spark).collect()}
     assert [rows[i].reject_reason for i in range(1, 10)] == [
         None, None, None, None, "http_error", "short_line", None, "bad_status", "short_line"]
-    assert rows[2].remote_user == "-" and rows[2].body_bytes_sent is None and rows[2].hour_key == "2013091806"
+    assert rows[2].remote_user == "-" and rows[2].body_bytes_sent is None and rows[2].hour_key == "2024051207"
     assert rows[7].valid and rows[7].ts is None and rows[7].hour_key is None
     assert rows[6].remote_addr is None and rows[6].request is None and not rows[6].valid
     assert rows[1].http_user_agent == '"Mozilla/5.0 (Windows'
     assert rows[2].http_user_agent == '"curl/7.29.0"'
 
 
-def test_sample_line_fields(spark):
-    # A made-up combined-format line.
-    line = ('198.51.100.7 - - [18/Sep/2013:06:49:57 +0000] "GET /images/my.jpg HTTP/1.1" 200 19939 '
-            '"http://www.example.cn/A00n" "Mozilla/5.0 (Windows NT 6.1) AppleWebKit/537.36"')
+def test_fields_of_one_line(spark):
+    # Made up for this test.
+    line = ('203.0.113.9 - kim [02/Jun/2024:21:05:08 +0200] "PUT /carts/77/items HTTP/2.0" 201 364 '
+            '"https://shop.example.org:8443/carts" "TestClient/3.1 build 12"')
     r = parse_access_log(lines_df(spark, [line])).first()
-    assert (r.remote_user, r.time_local, r.hour_key, r.request) == ("-", "18/Sep/2013:06:49:57", "2013091806",
-                                                                    "/images/my.jpg")
-    assert (r.status, r.body_bytes_sent, r.http_referer) == (200, 19939, '"http://www.example.cn/A00n"')
-    assert (r.referer_domain, r.http_user_agent, r.valid) == ("www.example.cn", '"Mozilla/5.0 (Windows', True)
+    assert (r.time_local, r.hour_key, r.request) == ("02/Jun/2024:21:05:08", "2024060221", "/carts/77/items")
+    assert (r.status, r.body_bytes_sent, r.http_referer) == (201, 364, '"https://shop.example.org:8443/carts"')
+    assert (r.referer_domain, r.http_user_agent, r.valid) == ("shop.example.org:8443", '"TestClient/3.1 build', True)
 
 
 def test_metrics_on_edge_lines(spark):
@@ -69,7 +68,7 @@ def test_metrics_on_edge_lines(spark):
         "192.0.2.1": 2, "192.0.2.2": 1, "192.0.2.4": 1}
     assert _as_dict(T.views_by_agent(log), "http_user_agent", "views") == {
         '"Mozilla/5.0 (Windows': 2, '"-"': 2, '"curl/7.29.0"': 1}
-    assert _as_dict(T.views_by_hour(log), "hour_key", "views") == {"2013091806": 2, "2013091807": 2}
+    assert _as_dict(T.views_by_hour(log), "hour_key", "views") == {"2024051207": 2, "2024051208": 2}
     assert _as_dict(T.views_by_referrer(log), "referer_domain", "views") == {
         '"-"': 3, "www.example.com": 1, "/local/path": 1}
     assert _as_dict(T.unique_ips_by_page(log, pages), "request", "unique_ips") == {"/page/0": 2, "/page/1": 1}
@@ -90,8 +89,8 @@ def test_traffic_report_equals_separate_metrics(spark):
 
 
 def test_strict_times_are_null(spark):
-    bad = ["31/Sep/2013:06:49:57", "8/Sep/2013:06:49:57", "18/Sep/2013:24:10:00", "18/Sep/2013:06:49:57x",
-           "18/sep/2013:06:49:57", "18/September/2013:06:49:57", "", "18/Sep/2013:06:49:60"]
+    bad = ["31/Sep/2024:07:11:30", "8/Sep/2024:07:11:30", "12/May/2024:24:10:00", "12/May/2024:07:11:30x",
+           "12/may/2024:06:49:57", "12/Mayo/2024:06:49:57", "", "12/May/2024:07:49:60"]
     df = spark.createDataFrame([(s,) for s in bad], "s string")
     assert [r.e for r in df.select(times.log_epoch(F.col("s")).alias("e")).collect()] == [None] * len(bad)
     feed_bad = ["2013-9-12 10:40:00", "0000-09-00 10:40:00", "2024-02-30 10:00:00", "2024-03-05T10:40:00",
@@ -123,8 +122,8 @@ def test_referrer_domain_table(spark):
 
 
 def test_carriage_return_and_inner_blank(spark):
-    lines = ['1.1.1.1 - - [18/Sep/2013:06:49:57 +0000] "GET /x HTTP/1.1" 200 5 "-" "-"\r',
-             '1.1.1.1 - - [18/Sep/2013:06:49:57 +0000] "GET  /x HTTP/1.1" 200 5 "-" "-"']
+    lines = ['1.1.1.1 - - [12/May/2024:07:11:30 +0000] "GET /x HTTP/1.1" 200 5 "-" "-"\r',
+             '1.1.1.1 - - [12/May/2024:07:11:30 +0000] "GET  /x HTTP/1.1" 200 5 "-" "-"']
     rows = sorted(parse_access_log(lines_df(spark, lines)).collect(), key=lambda r: r.line_id)
     assert rows[0].http_user_agent == '"-"\r' and rows[0].valid
     assert rows[1].request == "" and rows[1].status is None and rows[1].reject_reason == "bad_status"

@@ -17,19 +17,20 @@ from pyspark.sql import functions as F
 from tideline.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component, component_size`` for node ids ``nodes.id`` and edges ``src, dst``.
 
     Edges are undirected; edges touching unknown nodes add those nodes.
-    Raises if no fixed point is reached within ``max_rounds``.
+    Labels only fall, so the rounds end however long a chain is.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     ids = nodes.select("id").unionByName(e.select(F.col("src").alias("id"))).distinct()
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         spread = e.join(labels, e["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
         low = labels.unionByName(spread).groupBy("id").agg(F.min("label").alias("label"))
         parent = low.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
@@ -38,9 +39,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         nxt = jumped.checkpoint()
         changed = nxt.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).count()
         labels = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"no fixed point after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "component_size")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions import times
+from tideline.functions.estimates import distinct_estimate
 from tideline.operators.ranking import arg_max
 from tideline.operators.sightings import valid_sightings
 
@@ -179,7 +180,7 @@ def cell_transitions(dedup: DataFrame, within_seconds: int = DEFAULT_MAX_GAP_S)
         F.count(F.when(F.col("dt") <= within_seconds, F.lit(1))).alias("within_hour"))
 
 
-def cell_presence(sightings: DataFrame, bucket: str = "day", approx_rsd: float | None = None) -> DataFrame:
+def cell_presence(sightings: DataFrame, bucket: str = "day", estimated: bool = False) -> DataFrame:
     """Distinct subscribers and sightings per cell and ``day`` or ``hour_start``.
 
     No same-second deduplication: repeated lines count in ``sightings``.
@@ -187,10 +188,10 @@ def cell_presence(sightings: DataFrame, bucket: str = "day", approx_rsd: float |
     v = valid_sightings(sightings)
     if bucket == "hour_start":
         v = v.withColumn("hour_start", times.epoch_to_ts(times.hour_floor(F.col("epoch_s"))))
-    if approx_rsd is None:
+    if not estimated:
         distinct = F.count_distinct("imsi").alias("subscribers")
     else:
-        distinct = F.approx_count_distinct("imsi", approx_rsd).cast("double").alias("subscribers_estimate")
+        distinct = distinct_estimate("imsi").alias("subscribers_estimate")
     return v.groupBy("loc", bucket).agg(distinct, F.count(F.lit(1)).alias("sightings"))
 
 

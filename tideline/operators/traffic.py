@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions import times
+from tideline.functions.estimates import distinct_estimate
 from tideline.functions import weblog as W
-from tideline.operators.joins import broadcast_if_small
 from tideline.operators.ranking import arg_max, top_k
 from tideline.operators.weblog import log_day, on_pages, timed, valid_lines, well_formed
 
@@ -61,7 +61,7 @@ def traffic_report(log: DataFrame, pages: DataFrame) -> DataFrame:
     distinct-address metric also carries the address.  One aggregation counts
     pairs, a second (over already-aggregated rows) finishes the distinct count.
     """
-    allow = broadcast_if_small(pages.select(F.col("page").alias("_page")).distinct())
+    allow = pages.select(F.col("page").alias("_page")).distinct()
     v = valid_lines(log).join(allow, F.col("request") == F.col("_page"), "left")
     tracked = F.col("_page").isNotNull()
 
@@ -181,22 +181,22 @@ def error_rate_by_page(log: DataFrame, error_from: int = W.DEFAULT_ERROR_FROM) -
     return g.withColumn("error_rate", F.col("errors") / F.col("requests"))
 
 
-def daily_unique_ips(log: DataFrame, approx_rsd: float | None = None) -> DataFrame:
-    """Per logged day, views and distinct addresses (estimated when ``approx_rsd`` is set)."""
+def daily_unique_ips(log: DataFrame, estimated: bool = False) -> DataFrame:
+    """Per logged day, views and distinct addresses (an estimate if ``estimated``)."""
     rows = with_day(timed(log))
-    if approx_rsd is None:
+    if not estimated:
         distinct = F.count_distinct("remote_addr").alias("unique_ips")
     else:
-        distinct = F.approx_count_distinct("remote_addr", approx_rsd).cast("double").alias("unique_ips_estimate")
+        distinct = distinct_estimate("remote_addr").alias("unique_ips_estimate")
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("views"), distinct)
 
 
-def approx_unique_ips_by_page(log: DataFrame, pages: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_ips_by_page(log: DataFrame, pages: DataFrame) -> DataFrame:
     """Tracked pages with exact views and a HyperLogLog++ estimate of distinct addresses."""
     kept = on_pages(valid_lines(log), pages)
     return kept.groupBy("request").agg(
         F.count(F.lit(1)).alias("views"),
-        F.approx_count_distinct("remote_addr", rsd).cast("double").alias("unique_ips_estimate"))
+        distinct_estimate("remote_addr").alias("unique_ips_estimate"))
 
 
 def top_per_day(log: DataFrame, key: str, count_name: str, k: int = 10) -> DataFrame:
@@ -244,7 +244,7 @@ def log_lateness(parsed_with_file: DataFrame) -> DataFrame:
 
 def views_by_section(page_views: DataFrame, pages: DataFrame) -> DataFrame:
     """Views per site section from the per-page counts (both sides are small)."""
-    joined = page_views.join(broadcast_if_small(pages), page_views["request"] == pages["page"])
+    joined = page_views.join(pages, page_views["request"] == pages["page"])
     return joined.groupBy("section").agg(F.count_distinct("request").alias("pages"),
                                          F.sum("views").cast("bigint").alias("views"))
 

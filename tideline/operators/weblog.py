@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tideline.functions import times
 from tideline.functions import weblog as W
-from tideline.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 PARSED_COLUMNS = (
     "remote_addr", "remote_user", "time_local", "request", "status", "body_bytes_sent",
@@ -83,11 +82,9 @@ def timed(log: DataFrame) -> DataFrame:
     return log.where(F.col("valid") & F.col("ts").isNotNull())
 
 
-def on_pages(log: DataFrame, pages: DataFrame, page_col: str = "page",
-             max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def on_pages(log: DataFrame, pages: DataFrame, page_col: str = "page") -> DataFrame:
     """Rows whose ``request`` equals a page of ``pages`` exactly (a semi-join)."""
     allow = pages.select(F.col(page_col).alias("_page")).where(F.col("_page").isNotNull())
-    allow = broadcast_if_small(allow, max_broadcast_rows)
     return log.join(allow, log["request"] == allow["_page"], "left_semi")
 
 

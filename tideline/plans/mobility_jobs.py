@@ -8,12 +8,11 @@ from tideline.operators import mobility as M
 from tideline.operators import sightings as SG
 from tideline.session import use_utc
 from tideline.sources import read_table
-from tideline.sources.tables import spread_input
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread_input(read_table(spark, tables_dir, "feed_lines"))
+    return read_table(spark, tables_dir, "feed_lines")
 
 
 def _sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +141,7 @@ def cell_daily_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_cell_daily_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cell and day, exact sightings and an estimate of distinct subscribers."""
-    return M.cell_presence(_sightings(spark, tables_dir), "day", approx_rsd=0.01).select(
+    return M.cell_presence(_sightings(spark, tables_dir), "day", estimated=True).select(
         "loc", "day", "sightings", "subscribers_estimate")
 
 

@@ -9,12 +9,11 @@ from tideline.operators import traffic as T
 from tideline.operators import weblog as W
 from tideline.session import use_utc
 from tideline.sources import read_table
-from tideline.sources.tables import spread_input
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread_input(read_table(spark, tables_dir, "weblog_lines"))
+    return read_table(spark, tables_dir, "weblog_lines")
 
 
 def _log(spark: SparkSession, tables_dir: str, keep=("line_id",)) -> DataFrame:
@@ -193,7 +192,7 @@ def approx_unique_ips_by_page(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_daily_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per logged day, exact views and an estimate of distinct addresses."""
-    return T.daily_unique_ips(_log(spark, tables_dir), approx_rsd=0.01)
+    return T.daily_unique_ips(_log(spark, tables_dir), estimated=True)
 
 
 def approx_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,23 +55,3 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], line_sep: s
     df = reader.text(paths)
     extra = [c for c in df.columns if c != "value"]
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"), *extra)
-
-
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` tasks when its scan has fewer splits.
-
-    Parsing is CPU-bound, so an input stored as a few large row groups would
-    otherwise be parsed by a few cores.  A large input has many splits, and
-    then this returns ``df`` unchanged (no shuffle is added).
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())))
-    splits = _SPLITS.get(key)
-    if splits is None:
-        splits = _SPLITS[key] = df.rdd.getNumPartitions()
-    if splits < want:
-        return df.repartition(want)
-    return df
-
-
-_SPLITS: dict[tuple, int] = {}

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tideline.operators.joins import broadcast_if_small
 
 COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.StringType(), False),
                               T.StructField("attempt", T.StringType(), False)])
@@ -71,4 +70,4 @@ def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
     data = spark.read.parquet(f"{root}/{name}").withColumn("batch", F.col("batch").cast("string"))
     if done is None:
         return data.limit(0).drop("attempt")
-    return data.join(broadcast_if_small(done), ["batch", "attempt"], "left_semi").drop("attempt")
+    return data.join(done, ["batch", "attempt"], "left_semi").drop("attempt")

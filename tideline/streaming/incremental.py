@@ -22,7 +22,6 @@ Sightings upsert and dwell refresh (``upsert_sightings``)
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,6 @@ from pyspark.sql import types as T
 
 from tideline.operators import mobility as M
 from tideline.operators import sightings as SG
-from tideline.operators.joins import broadcast_if_small
 from tideline.operators.weblog import parse_access_log
 from tideline.streaming import commits as C
 
@@ -47,7 +45,7 @@ def ingest_log_files(spark: SparkSession, batch: DataFrame, table_path: str) ->
     done = C.read_committed(spark, table_path, "files") if C.committed(spark, table_path) is not None else None
     new = batch
     if done is not None:
-        new = batch.join(broadcast_if_small(done.select("file_name").distinct()), "file_name", "left_anti")
+        new = batch.join(done.select("file_name").distinct(), "file_name", "left_anti")
     batch_id = "b" + uuid.uuid4().hex
     attempt = C.new_attempt()
     rows_path = C.attempt_path(table_path, "rows", batch_id, attempt)
@@ -79,9 +77,11 @@ _DAYS_SCHEMA = T.StructType([T.StructField("version", T.StringType(), False),
                              T.StructField("day", T.DateType(), False)])
 
 
-def _new_version() -> str:
-    """Versions sort in the order batches were applied."""
-    return f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+def _new_version(spark: SparkSession, root: str) -> str:
+    """One above the last committed version, so that order never depends on a clock."""
+    log = C.read_or_none(spark, f"{root}/_days")
+    last = None if log is None else log.select(F.max(F.substring("version", 2, 20).cast("bigint"))).first()[0]
+    return f"v{(last or 0) + 1:020d}{uuid.uuid4().hex[:8]}"
 
 
 def _current(spark: SparkSession, root: str, table: str, days: list | None = None) -> DataFrame | None:
@@ -97,7 +97,7 @@ def _current(spark: SparkSession, root: str, table: str, days: list | None = Non
         return None
     if days is not None:
         data = data.where(F.col("day").isin(days))
-    return data.join(broadcast_if_small(latest), ["version", "day"], "left_semi").drop("version")
+    return data.join(latest, ["version", "day"], "left_semi").drop("version")
 
 
 def upsert_sightings(spark: SparkSession, batch_lines: DataFrame, root: str, with_dwell: bool = True,
@@ -114,7 +114,7 @@ def upsert_sightings(spark: SparkSession, batch_lines: DataFrame, root: str, wit
     days = [r.day for r in b.select("day").distinct().collect()]
     if not days:
         return None
-    version = _new_version()
+    version = _new_version(spark, root)
     old = _current(spark, root, "sightings", days)
     merged = b if old is None else old.select("imsi", "day", "epoch_s", "loc").unionByName(b)
     merged = merged.groupBy("imsi", "day", "epoch_s").agg(F.max("loc").alias("loc"))

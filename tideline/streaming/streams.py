@@ -4,32 +4,24 @@ Every job reads with an explicit schema, keeps its progress and state in a
 checkpoint folder, and writes through ``foreachBatch`` with the append-only
 commit protocol of ``tideline.streaming.commits``: a micro-batch replayed
 after a failure writes a new attempt, and readers see one committed attempt
-per micro-batch, so each sink is exactly-once.  Running aggregates are
-emitted in update mode; their readers take, per key, the value of the latest
-micro-batch.
-
-Event-time state is bounded by a watermark: lines may arrive up to
-``lateness`` after the newest time seen (36 hours by default), which covers
-files rotated up to 30 hours after the times they hold.
+per micro-batch, so each sink is exactly-once.  Running counts are written per
+micro-batch and added up on reading, so no line comes too late.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.operators import sightings as SG
-from tideline.operators.joins import broadcast_if_small
 from tideline.operators.weblog import parse_access_log, timed, valid_lines
 from tideline.sources.tables import LINES_SCHEMA
 from tideline.streaming import commits as C
 from tideline.streaming import incremental
 
-DEFAULT_LATENESS = "36 hours"
-
 
 def line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """Parquet line files under ``source`` (a folder or glob) as a stream."""
@@ -69,48 +61,47 @@ def read_log_ingest(spark: SparkSession, out: str) -> DataFrame:
     return valid.unionByName(rejected)
 
 
-def _update_sink(out: str) -> Callable[[DataFrame, int], None]:
+def _count_sink(out: str, keys: list[str], count: str) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch's own counts; readers add them up.
+
+    Nothing waits in stream state, so no line is too late to be counted, and a
+    line with a time far ahead costs the others nothing.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        C.write_batch({"updates": batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))}, out,
-                      str(batch_id))
+        C.write_batch({"counts": batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(count))}, out, str(batch_id))
     return sink
 
 
-def _read_updates(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Per key, the row emitted by the latest committed micro-batch."""
-    u = C.read_committed(spark, out, "updates").drop("batch")
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return u.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+def _read_counts(spark: SparkSession, out: str, keys: list[str], count: str) -> DataFrame:
+    """Per key, the sum over all committed micro-batches."""
+    return C.read_committed(spark, out, "counts").groupBy(*keys).agg(F.sum(count).alias(count))
 
 
 def hourly_views_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS, available_now: bool = True,
-                        files_per_trigger: int = 1) -> StreamingQuery:
-    """Running views per logged hour; state kept until the watermark passes the hour."""
+                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+    """Running views per logged hour, however late a line arrives."""
     rows = timed(parse_access_log(line_stream(spark, source, files_per_trigger)))
-    counts = (rows.withWatermark("ts", lateness)
-              .groupBy(F.window("ts", "1 hour"), "hour_key").agg(F.count(F.lit(1)).alias("views"))
-              .select("hour_key", "views"))
-    return _start(counts, checkpoint, _update_sink(out), "update", available_now)
+    return _start(rows.select("hour_key"), checkpoint, _count_sink(out, ["hour_key"], "views"), "append",
+                  available_now)
 
 
 def read_hourly_views(spark: SparkSession, out: str) -> DataFrame:
     """Current views per logged hour written by ``hourly_views_stream``."""
-    return _read_updates(spark, out, ["hour_key"]).select("hour_key", "views")
+    return _read_counts(spark, out, ["hour_key"], "views")
 
 
 def page_views_stream(spark: SparkSession, source: str, pages: DataFrame, out: str, checkpoint: str,
                       available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Running views per tracked page (a stream-static semi-join with the page table)."""
     rows = valid_lines(parse_access_log(line_stream(spark, source, files_per_trigger)))
-    allow = broadcast_if_small(pages.select(F.col("page").alias("request")).distinct())
-    counts = rows.join(allow, "request", "left_semi").groupBy("request").agg(F.count(F.lit(1)).alias("views"))
-    return _start(counts, checkpoint, _update_sink(out), "update", available_now)
+    allow = pages.select(F.col("page").alias("request")).distinct()
+    kept = rows.join(allow, "request", "left_semi").select("request")
+    return _start(kept, checkpoint, _count_sink(out, ["request"], "views"), "append", available_now)
 
 
 def read_page_views(spark: SparkSession, out: str) -> DataFrame:
     """Current views per tracked page written by ``page_views_stream``."""
-    return _read_updates(spark, out, ["request"]).select("request", "views")
+    return _read_counts(spark, out, ["request"], "views")
 
 
 # ----------------------------------------------------------------------------- feed streams
@@ -138,19 +129,16 @@ def read_sightings_ingest(spark: SparkSession, out: str) -> DataFrame:
 
 
 def cell_presence_stream(spark: SparkSession, source: str, out: str, checkpoint: str, prefix: str = "POS",
-                         lateness: str = DEFAULT_LATENESS, available_now: bool = True,
-                        files_per_trigger: int = 1) -> StreamingQuery:
+                         available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Running sightings per cell, hour and subscriber; distinct subscribers are counted on read."""
     v = SG.valid_sightings(SG.sightings(line_stream(spark, source, files_per_trigger), prefix))
-    counts = (v.withWatermark("ts", lateness)
-              .groupBy(F.window("ts", "1 hour"), "loc", "imsi").agg(F.count(F.lit(1)).alias("n"))
-              .select("loc", F.col("window.start").alias("hour_start"), "imsi", "n"))
-    return _start(counts, checkpoint, _update_sink(out), "update", available_now)
+    rows = v.select("loc", F.date_trunc("hour", "ts").alias("hour_start"), "imsi")
+    return _start(rows, checkpoint, _count_sink(out, ["loc", "hour_start", "imsi"], "n"), "append", available_now)
 
 
 def read_cell_presence(spark: SparkSession, out: str) -> DataFrame:
     """Distinct subscribers and sightings per cell and hour from ``cell_presence_stream``."""
-    latest = _read_updates(spark, out, ["loc", "hour_start", "imsi"])
+    latest = _read_counts(spark, out, ["loc", "hour_start", "imsi"], "n")
     return latest.groupBy("loc", "hour_start").agg(F.count(F.lit(1)).alias("subscribers"),
                                                    F.sum("n").cast("bigint").alias("sightings"))
 
