@@ -22,6 +22,7 @@ from tideline.llm.language import sampled
 KINDS = ("assign", "access", "hex", "random")
 TRAINING_TEXTS = 20_000
 MIN_RANDOM = 20     # characters of a token that may be reported as random
+BACKOFF = 5         # weight of single characters, in pairs seen
 MIN_MARGIN = 0.5    # log-likelihood ratio per character
 RESULT = ("doc_id long, n_assign long, n_access long, n_hex long, n_random long, "
           "found array<struct<kind: string, start: int, end: int>>")
@@ -107,18 +108,20 @@ def labelled_tokens(docs: DataFrame) -> DataFrame:
 def fit(samples: DataFrame) -> RandomnessModel:
     """Count character pairs of ``samples(token, secret)`` per label and compare their log frequencies.
 
-    Unseen pairs get the smoothed share of their first character; with no
+    Pairs seen rarely back off to the share of their second character; with no
     samples of a label its model is uniform.
     """
     pair = F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substring("token", i, F.lit(2)))
     pairs = samples.where(F.length("token") > 1).select("secret", F.explode(pair).alias("pair"))
     # only pairs of known characters: at most len(ALPHABET) ** 2 rows per label
     pairs = pairs.where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=.\-]{2}$"))
-    counts = np.ones((2, _STATES, _STATES))
+    counts = np.zeros((2, _STATES, _STATES))
     for row in pairs.groupBy("secret", "pair").agg(F.count(F.lit(1)).alias("n")).collect():
         first, second = _CODES[[ord(c) for c in row["pair"]]]
         counts[int(row["secret"]), first, second] += row["n"]
-    chance = np.log(counts / counts.sum(axis=2, keepdims=True))
+    single = counts.sum(axis=1, keepdims=True) + 1
+    single /= single.sum(axis=2, keepdims=True)
+    chance = np.log((counts + BACKOFF * single) / (counts.sum(axis=2, keepdims=True) + BACKOFF))
     return RandomnessModel(chance[1] - chance[0])
 
 
