@@ -27,7 +27,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     from the files, not from the work that made them.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -183,7 +183,12 @@ def _repeats(suspects: DataFrame) -> DataFrame:
     # of equal stretches all but the earliest repeat as a whole
     whole = suspects.select("context", "doc_id", "start", "stop").join(seen, F.col("context") == F.col("of")).where(
         place != F.col("earliest")).select("doc_id", "start", "stop")
-    first = suspects.groupBy("anchor", "context").agg(F.min(F.struct("doc_id", "start", "stretch")).alias("s"))
+    # an anchor whose stretches are all equal has nothing else to compare: only the others' bytes are shuffled
+    kind = F.xxhash64("context")
+    several = suspects.groupBy("anchor").agg(F.min(kind).alias("low"), F.max(kind).alias("high")).where("low < high")
+    mixed = probed(suspects, id_cell(F.col("anchor")), bitmaps(several.select(id_cell(F.col("anchor")).alias("cell"))),
+                   "differs").where("differs")
+    first = mixed.groupBy("anchor", "context").agg(F.min(F.struct("doc_id", "start", "stretch")).alias("s"))
     first = first.select("anchor", "s.*").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
