@@ -12,7 +12,7 @@ from tideline.plans import cli, mobility_jobs, weblog_jobs
 def _lines(path):
     out = []
     for f in sorted(glob.glob(os.path.join(path, "**", "part-*"), recursive=True)):
-        with open(f, encoding="utf-8") as fh:
+        with open(f, encoding="utf-8", newline="\n") as fh:
             out.extend(fh.read().split("\n")[:-1])
     return out
 
@@ -67,3 +67,23 @@ def test_page_report_on_raw_log_files(spark, tmp_path):
     out = str(tmp_path / "ips")
     cli.main(["hits_by_ip", str(logs), out, "--text", "--pages", str(pages), "--single-file"], spark=spark)
     assert _lines(out) == ["192.0.2.1\t1", "192.0.2.2\t1"]
+
+
+def test_parse_jobs_on_raw_text_keep_carriage_returns(spark, tmp_path):
+    feeds = tmp_path / "feeds"
+    feeds.mkdir()
+    # Made-up position feed; the second line ends in a carriage return.
+    (feeds / "POS_1").write_bytes(b"1\t9\t0\tA\t2013-09-12 09:00:00\n2\t9\t0\tA\t2013-09-12 09:00:00\r\n")
+    out = str(tmp_path / "parsed")
+    cli.main(["sightings", str(feeds), out, "--text"], spark=spark)
+    assert {(r.imsi, r.reject_reason) for r in spark.read.parquet(out).collect()} == {("1", None), ("2", "bad_time")}
+
+
+def test_report_line_jobs_write_ordered_text(spark, data_dir, tmp_path):
+    tables = f"{data_dir}/sf0.001"
+    cli.main(["dwell_report_lines", tables, str(tmp_path / "dwell")], spark=spark)
+    assert len(_lines(str(tmp_path / "dwell"))) == mobility_jobs.dwell_time(spark, tables).count()
+    cli.main(["count_report_lines", tables, str(tmp_path / "counts")], spark=spark)
+    for metric in ("agent", "hour", "ip", "page"):
+        keys = [ln.rsplit("\t", 1)[0] for ln in _lines(str(tmp_path / "counts" / f"metric={metric}"))]
+        assert keys and keys == sorted(keys)

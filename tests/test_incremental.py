@@ -59,9 +59,23 @@ def test_interrupted_version_is_ignored(spark, tmp_path):
     second = feed_df(spark, [("POS_2", "1\t9\t0\tB\t2013-09-12 09:30:00")])
     INC.upsert_sightings(spark, first, root)
     # A run stopped after writing a new version of the day but before committing it.
-    M.dedup_seconds(sightings(second)).select("imsi", "day", "epoch_s", "loc").write.partitionBy("day") \
+    M.dedup_seconds(sightings(second)).select("imsi", "day", "epoch_s", "loc", F.lit(0).alias("bucket")) \
+        .write.partitionBy("day", "bucket") \
         .parquet(f"{root}/sightings/version=vzzzz")
     assert {r.loc for r in INC.read_sightings_table(spark, root).collect()} == {"A"}
     INC.upsert_sightings(spark, second, root)
     assert {r.loc for r in INC.read_sightings_table(spark, root).collect()} == {"A", "B"}
     assert {(r.loc, r.dwell_seconds) for r in INC.read_dwell_table(spark, root).collect()} == {("A", 1800)}
+
+
+def test_batch_rewrites_and_reads_only_touched_parts(spark, tmp_path):
+    root = tmp_path / "t"
+    everyone = feed_df(spark, [("POS_1", f"{i}\t9\t0\tA\t2013-09-12 09:00:00") for i in range(40)])
+    INC.upsert_sightings(spark, everyone, str(root))
+    INC.upsert_sightings(spark, feed_df(spark, [("POS_2", "7\t9\t0\tB\t2013-09-12 09:30:00")]), str(root), buckets=3)
+    versions = sorted((root / "sightings").glob("version=*"))
+    parts = [len(list(v.glob("day=*/bucket=*"))) for v in versions]
+    assert parts[0] > 3 and parts[1] == 1
+    table = INC.read_sightings_table(spark, str(root))
+    assert table.count() == 41
+    assert "PartitionFilters: [concat_ws" in table._jdf.queryExecution().executedPlan().toString()

@@ -253,10 +253,10 @@ def heavy_hitter_pages(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Request paths with at least ``share`` of all valid views.
 
     Counts are exact: the map-side partial aggregate bounds the shuffle by
-    the number of distinct paths per task, and the total is a scalar subquery.
+    the number of distinct paths per task, and the total is summed from the
+    same shuffled counts, so the log is read once.
     """
-    v = valid_lines(log)
-    counts = v.groupBy("request").agg(F.count(F.lit(1)).alias("views"))
-    total = v.select(F.count(F.lit(1))).scalar()
+    counts = valid_lines(log).groupBy("request").agg(F.count(F.lit(1)).alias("views"))
+    total = counts.select(F.sum("views")).scalar()
     return counts.where(F.col("views") >= total * F.lit(share)).select(
         "request", F.col("views").cast("double").alias("views_estimate"))

@@ -4,15 +4,17 @@
     python -m tideline JOB TEXT_DIR OUTPUT_DIR --text [--pages PAGES_FILE]
 
 With ``--text`` the input is a folder (or glob) of raw text files: access logs
-for the log reports, or position and network feed files, routed by file name,
-for ``dwell_time``.  ``--pages`` names a text file with one tracked page per
-line.
+for the log reports and ``access_log_parse``, or position and network feed
+files, routed by file name, for ``dwell_time`` and the feed parse jobs.  Only a
+newline ends a line, so a carriage return stays part of it, as in the tables.
+``--pages`` names a text file with one tracked page per line.
 
 Count reports (``views_by_page``, ``hits_by_ip``, ``views_by_agent``,
 ``views_by_hour``, ``views_by_referrer``, ``unique_ips_by_page``) are written
-as ``key<TAB>count`` text in key order; ``traffic_report`` as one text folder
-per metric; ``dwell_time`` as the dwell text report; every other job as
-Parquet.  An existing output folder is never written into.
+as ``key<TAB>count`` text in key order; ``traffic_report`` and
+``count_report_lines`` as one text folder per metric, in key order;
+``dwell_time`` and ``dwell_report_lines`` as the dwell text report; every other
+job as Parquet.  An existing output folder is never written into.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators import mobility as M
 from tideline.operators import traffic as T
-from tideline.operators.sightings import sightings
+from tideline.operators.sightings import parse_network, parse_position, sightings
 from tideline.operators.weblog import parse_access_log
 from tideline.plans import mobility_jobs, weblog_jobs
 from tideline.session import use_utc
@@ -53,16 +55,26 @@ def job_names() -> list[str]:
     return sorted(names)
 
 
-TEXT_JOBS = (*COUNT_REPORTS, "traffic_report", "dwell_time")
+# Jobs that return the lines of a report: the job whose writer writes that report.
+REPORT_LINES = {"count_report_lines": "traffic_report", "dwell_report_lines": "dwell_time"}
+
+# Jobs that parse feed files: job name -> operator over their lines.
+FEED_PARSERS = {"sightings": sightings, "position_parse": parse_position, "network_parse": parse_network}
+
+TEXT_JOBS = (*COUNT_REPORTS, *FEED_PARSERS, "access_log_parse", "traffic_report", "dwell_time")
 
 
 def text_job(spark: SparkSession, job: str, text_dir: str, pages_file: str | None = None) -> DataFrame:
-    """``job`` over raw text files: access logs, or feed files routed by name for ``dwell_time``."""
+    """``job`` over raw text files: access logs, or feed files routed by name."""
     use_utc(spark)
-    lines = read_text_lines(spark, text_dir).withColumn("line_id", F.monotonically_increasing_id())
+    lines = read_text_lines(spark, text_dir, line_sep="\n").withColumn("line_id", F.monotonically_increasing_id())
     if job == "dwell_time":
         return M.dwell_time(sightings(lines))
+    if job in FEED_PARSERS:
+        return FEED_PARSERS[job](lines)
     log = parse_access_log(lines)
+    if job == "access_log_parse":
+        return log
     pages = None
     if pages_file is not None:
         pages = read_text_lines(spark, pages_file).select(F.col("line").alias("page"))
@@ -82,6 +94,7 @@ def run(spark: SparkSession, job: str, tables_dir: str, output_dir: str, single_
     """Run ``job`` over ``tables_dir`` (or raw text files) and write its result to ``output_dir``."""
     if job not in job_names():
         raise ValueError(f"unknown job {job!r}")
+    job = REPORT_LINES.get(job, job)
     if text:
         if job not in TEXT_JOBS:
             raise ValueError(f"{job} does not run on raw text; use the Parquet tables")
@@ -93,7 +106,7 @@ def run(spark: SparkSession, job: str, tables_dir: str, output_dir: str, single_
         key, value = COUNT_REPORTS[job]
         write_count_report(df, key, value, output_dir, ordered=True, single_file=single_file)
     elif job == "traffic_report":
-        write_traffic_reports(df, output_dir)
+        write_traffic_reports(df, output_dir, ordered=True)
     elif job == "dwell_time":
         write_dwell_report(df, output_dir, ordered=True, single_file=single_file)
     else:

@@ -10,21 +10,21 @@ Log ingestion (``ingest_log_files``)
     the next run redoes.
 
 Sightings upsert and dwell refresh (``upsert_sightings``)
-    Both tables are versioned by day: a batch writes a new version of each day
-    it touches (old rows of the day merged with the batch, greatest cell per
-    subscriber-second; dwell recomputed for the touched subscriber-days, other
-    subscribers' rows of the day carried over), then commits the list of days
-    it versioned.  Readers take each day's latest committed version.  The merge
-    is idempotent and independent of batch order.  Batches are applied by one
-    writer at a time.  Superseded versions stay on disk until the owner of the
-    tables removes them.
+    Both tables are split by day and by a hash bucket of the subscriber.  A
+    batch writes a new version of each part it touches (old rows of the part
+    merged with the batch, greatest cell per subscriber-second; dwell recomputed
+    for the touched subscriber-days, other subscribers' rows carried over), then
+    commits the list of parts it versioned.  Readers scan each part's latest
+    committed version only.  The merge is idempotent and independent of batch
+    order.  Batches are applied by one writer at a time.  Superseded versions
+    stay on disk until the owner of the tables removes them.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,67 +71,85 @@ def read_log_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
     return C.read_committed(spark, table_path, "quarantine").drop("batch")
 
 
-# ----------------------------------------------------------------------------- day-versioned tables
+# ----------------------------------------------------------------------------- versioned tables
 
-_DAYS_SCHEMA = T.StructType([T.StructField("version", T.StringType(), False),
-                             T.StructField("day", T.DateType(), False)])
+DEFAULT_BUCKETS = 16
 
+_PARTS_SCHEMA = T.StructType([T.StructField("version", T.StringType(), False),
+                              T.StructField("day", T.DateType(), False),
+                              T.StructField("bucket", T.IntegerType(), False),
+                              T.StructField("buckets", T.IntegerType(), False)])
 
-def _new_version(spark: SparkSession, root: str) -> str:
-    """One above the last committed version, so that order never depends on a clock."""
-    log = C.read_or_none(spark, f"{root}/_days")
-    last = None if log is None else log.select(F.max(F.substring("version", 2, 20).cast("bigint"))).first()[0]
-    return f"v{(last or 0) + 1:020d}{uuid.uuid4().hex[:8]}"
 
+def _next_version(spark: SparkSession, root: str, buckets: int) -> tuple[str, int]:
+    """One above the last committed version, so that order never depends on a clock, and the table's bucket count."""
+    number = 0
+    log = C.read_or_none(spark, f"{root}/_parts")
+    if log is not None:
+        number, buckets = log.select(F.max(F.substring("version", 2, 20).cast("bigint")), F.max("buckets")).first()
+    return f"v{number + 1:020d}{uuid.uuid4().hex[:8]}", buckets
 
-def _current(spark: SparkSession, root: str, table: str, days: list | None = None) -> DataFrame | None:
-    """Latest committed version of each day of ``table`` (optionally only ``days``)."""
-    log = C.read_or_none(spark, f"{root}/_days")
-    if log is None:
-        return None
-    if days is not None:
-        log = log.where(F.col("day").isin(days))
-    latest = log.groupBy("day").agg(F.max("version").alias("version"))
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("imsi"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _write(rows: DataFrame, path: str, buckets: int) -> None:
+    """Write ``rows`` with one file per day and bucket."""
+    rows.select("*", _bucket(buckets)).repartition("day", "bucket").write.partitionBy("day", "bucket").parquet(path)
+
+
+def _current(spark: SparkSession, root: str, table: str, parts: list[str] | None = None) -> DataFrame | None:
+    """Latest committed version of each part of ``table`` (optionally only ``parts``, as ``day/bucket``).
+
+    The versions are compared with partition columns alone, so the scan skips
+    the files of all others.
+    """
+    log = C.read_or_none(spark, f"{root}/_parts")
     data = C.read_or_none(spark, f"{root}/{table}")
-    if data is None:
+    if log is None or data is None:
         return None
-    if days is not None:
-        data = data.where(F.col("day").isin(days))
-    return data.join(latest, ["version", "day"], "left_semi").drop("version")
+    part = F.concat_ws("/", F.col("day").cast("string"), F.col("bucket").cast("string"))
+    latest = log.groupBy(part.alias("part")).agg(F.max("version").alias("version"))
+    if parts is not None:
+        latest = latest.where(F.col("part").isin(parts))
+    live = [f"{r.version}/{r.part}" for r in latest.collect()]
+    return data.where(F.concat_ws("/", "version", part).isin(live))
 
 
 def upsert_sightings(spark: SparkSession, batch_lines: DataFrame, root: str, with_dwell: bool = True,
-                     prefix: str = "POS", max_gap_seconds: int = M.DEFAULT_MAX_GAP_S) -> str | None:
+                     prefix: str = "POS", max_gap_seconds: int = M.DEFAULT_MAX_GAP_S,
+                     buckets: int = DEFAULT_BUCKETS) -> str | None:
     """Merge a batch of feed lines into ``root/sightings`` and refresh ``root/dwell``.
 
     ``sightings`` holds one row per subscriber-second (greatest cell wins);
     ``dwell`` is recomputed for the subscriber-days the batch touches, and its
-    rows replace theirs.  Returns the new version, or None for a batch with no
-    valid sighting.
+    rows replace theirs.  ``buckets`` is the number of parts of a day; the first
+    batch fixes it, so choose it for parts of a few hundred megabytes.  Returns
+    the new version, or None for a batch with no valid sighting.
     """
+    version, buckets = _next_version(spark, root, buckets)
     b = SG.valid_sightings(SG.sightings(batch_lines, prefix)).groupBy("imsi", "day", "epoch_s") \
         .agg(F.max("loc").alias("loc"))
-    days = [r.day for r in b.select("day").distinct().collect()]
-    if not days:
+    touched = b.select("day", _bucket(buckets)).distinct().collect()
+    if not touched:
         return None
-    version = _new_version(spark, root)
-    old = _current(spark, root, "sightings", days)
+    parts = [f"{r.day}/{r.bucket}" for r in touched]
+    old = _current(spark, root, "sightings", parts)
     merged = b if old is None else old.select("imsi", "day", "epoch_s", "loc").unionByName(b)
     merged = merged.groupBy("imsi", "day", "epoch_s").agg(F.max("loc").alias("loc"))
     out = f"{root}/sightings/version={version}"
-    merged.write.partitionBy("day").parquet(out)
+    _write(merged, out, buckets)
     if with_dwell:
-        day_sightings = spark.read.parquet(out)
+        part_sightings = spark.read.parquet(out)
         keys = b.select("imsi", "day").distinct()
-        fresh = M.dwell_from_dedup(day_sightings.join(keys, ["imsi", "day"], "left_semi"), max_gap_seconds)
-        old_dwell = _current(spark, root, "dwell", days)
-        rows = fresh
+        rows = M.dwell_from_dedup(part_sightings.join(keys, ["imsi", "day"], "left_semi"), max_gap_seconds)
+        old_dwell = _current(spark, root, "dwell", parts)
         if old_dwell is not None:
-            kept = old_dwell.join(keys, ["imsi", "day"], "left_anti")
-            rows = kept.select(*fresh.columns).unionByName(fresh)
-        rows.write.partitionBy("day").parquet(f"{root}/dwell/version={version}")
-    spark.createDataFrame([(version, d) for d in days], _DAYS_SCHEMA).coalesce(1).write.mode("append") \
-        .parquet(f"{root}/_days")
+            rows = old_dwell.join(keys, ["imsi", "day"], "left_anti").select(*rows.columns).unionByName(rows)
+        _write(rows, f"{root}/dwell/version={version}", buckets)
+    spark.createDataFrame([(version, r.day, r.bucket, buckets) for r in touched], _PARTS_SCHEMA).coalesce(1) \
+        .write.mode("append").parquet(f"{root}/_parts")
     return version
 
 
