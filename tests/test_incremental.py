@@ -71,7 +71,7 @@ def test_interrupted_version_is_ignored(spark, tmp_path):
 def test_batch_rewrites_and_reads_only_touched_parts(spark, tmp_path):
     root = tmp_path / "t"
     everyone = feed_df(spark, [("POS_1", f"{i}\t9\t0\tA\t2013-09-12 09:00:00") for i in range(40)])
-    INC.upsert_sightings(spark, everyone, str(root))
+    INC.upsert_sightings(spark, everyone, str(root), buckets=16)
     INC.upsert_sightings(spark, feed_df(spark, [("POS_2", "7\t9\t0\tB\t2013-09-12 09:30:00")]), str(root), buckets=3)
     versions = sorted((root / "sightings").glob("version=*"))
     parts = [len(list(v.glob("day=*/bucket=*"))) for v in versions]

@@ -73,7 +73,7 @@ def read_log_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- versioned tables
 
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 4
 
 _PARTS_SCHEMA = T.StructType([T.StructField("version", T.StringType(), False),
                               T.StructField("day", T.DateType(), False),
