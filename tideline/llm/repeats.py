@@ -24,7 +24,7 @@ from tideline.llm.shingles import gram_hashes
 PASSAGE = 100
 GRAM = 32
 ANCHOR_BITS = 28         # the table of repeated anchors is 32 MiB at most
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 _PLACE_BITS = np.uint64(28)
 
 
@@ -104,7 +104,7 @@ def suffix_ranks(text: np.ndarray, length: int = PASSAGE) -> tuple[np.ndarray, n
     key = np.zeros(size, np.uint64)
     for i in range(8):
         key = (key << np.uint64(8)) | padded[i:i + size]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.concatenate(([True], key[order][1:] != key[order][:-1]))
     rank = np.empty(size + 1, np.int64)
     rank[size] = -1
@@ -117,11 +117,12 @@ def suffix_ranks(text: np.ndarray, length: int = PASSAGE) -> tuple[np.ndarray, n
         if not len(tied):
             break
         suffixes = order[tied]
-        group, second = head[tied], rank[np.minimum(suffixes + step, size)]
-        by = np.lexsort((second, group))
+        # group and second rank in one number, which sorts much faster than two
+        pair = head[tied] * (size + 1) + rank[np.minimum(suffixes + step, size)] + 1
+        by = np.argsort(pair)
         order[tied] = suffixes[by]
-        group, second = group[by], second[by]
-        new = np.concatenate(([True], (group[1:] != group[:-1]) | (second[1:] != second[:-1])))
+        pair = pair[by]
+        new = np.concatenate(([True], pair[1:] != pair[:-1]))
         rank[order[tied]] = tied[np.flatnonzero(new)[np.cumsum(new) - 1]]
         depth += step
     return order, rank[:size]
@@ -145,9 +146,9 @@ class _Shards:
         place = inside + (ends - sizes)[owner]
         _, rank = suffix_ranks(text)
         rank = rank[place]
-        _, first = np.unique(rank, return_index=True)  # places ascend, so this is the first occurrence
-        again = np.ones(len(place), bool)
-        again[first] = False
+        first = np.zeros(len(text), np.int64)
+        first[rank[::-1]] = np.arange(len(place))[::-1]  # of equal ranks the last one written stays: the first occurrence
+        again = first[rank] != np.arange(len(place))
         if self.before and anchor[0] == self.anchor:
             old = np.flatnonzero((anchor[owner] == self.anchor) & ~again)
             passages = self._passages(text, place[old])
