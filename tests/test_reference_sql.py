@@ -3,10 +3,11 @@
 import pytest
 from compare import diff, duck
 
-from tideline.plans import mobility_jobs, mobility_sql, weblog_jobs, weblog_sql
+from tideline.plans import delivery_jobs, delivery_sql, mobility_jobs, mobility_sql, weblog_jobs, weblog_sql
 
 CASES = [(weblog_jobs, weblog_sql, n) for n in dir(weblog_sql)] + \
-        [(mobility_jobs, mobility_sql, n) for n in dir(mobility_sql)]
+        [(mobility_jobs, mobility_sql, n) for n in dir(mobility_sql)] + \
+        [(delivery_jobs, delivery_sql, n) for n in dir(delivery_sql)]
 CASES = [(j, s, n) for j, s, n in CASES
          if n.isupper() and not n.startswith("_") and n not in ("PARSED_LOG", "SIGHTINGS_CTE")]
 

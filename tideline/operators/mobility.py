@@ -15,7 +15,7 @@ window's partitioning on ``(imsi, day)`` and adds no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions import times
@@ -275,3 +275,36 @@ def dwell_quantiles(dwell: DataFrame, accuracy: int = 10000) -> DataFrame:
     g = dwell.groupBy("loc").agg(F.count(F.lit(1)).alias("stays"), q.alias("_q"))
     return g.select("loc", "stays", F.col("_q")[0].cast("bigint").alias("p50_seconds"),
                     F.col("_q")[1].cast("bigint").alias("p90_seconds"))
+
+
+def _overlap(start: Column, end: Column, from_hour: int, to_hour: int) -> Column:
+    """Seconds of ``[start, end)``, in seconds of the day, between two hours."""
+    first, last = F.lit(from_hour * times.SECONDS_PER_HOUR), F.lit(to_hour * times.SECONDS_PER_HOUR)
+    return F.greatest(F.lit(0), F.least(end, last) - F.greatest(start, first))
+
+
+def home_work_cells(active: DataFrame) -> DataFrame:
+    """Per subscriber, the cells with most active time at home hours and at working hours.
+
+    Home hours are before 07:00 and from 20:00 every day; working hours are
+    09:00 to 17:00 from Monday to Friday.  Ties go to the smallest cell; without
+    any such time the cell is null.
+    """
+    start = F.pmod(F.unix_seconds("ts"), F.lit(times.SECONDS_PER_DAY))
+    end = start + F.col("gap_s")
+    at_work = F.when(F.weekday("day") < 5, _overlap(start, end, 9, 17)).otherwise(0)
+    spent = active.groupBy("imsi", "loc").agg(
+        F.sum(_overlap(start, end, 0, 7) + _overlap(start, end, 20, 24)).alias("home"), F.sum(at_work).alias("work"))
+
+    def most(seconds: str) -> Column:
+        return F.min(F.when(F.col(seconds) > 0, F.struct((-F.col(seconds)).alias("neg"), "loc"))).alias(seconds)
+
+    best = spent.groupBy("imsi").agg(most("home"), most("work"))
+    return best.select("imsi", *[c for kind in ("home", "work") for c in (
+        F.col(kind)["loc"].alias(f"{kind}_loc"), F.coalesce(-F.col(kind)["neg"], F.lit(0)).alias(f"{kind}_seconds"))])
+
+
+def commuters(cells: DataFrame) -> DataFrame:
+    """Subscribers per pair of home and work cell, from ``home_work_cells``."""
+    known = cells.where("home_loc is not null and work_loc is not null")
+    return known.groupBy("home_loc", "work_loc").agg(F.count(F.lit(1)).alias("subscribers"))

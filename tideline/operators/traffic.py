@@ -233,6 +233,20 @@ def new_ips_daily(log: DataFrame) -> DataFrame:
         F.count(F.when(F.col("day") > F.col("first_day"), F.lit(1))).alias("returning_ips"))
 
 
+def visitor_retention(log: DataFrame) -> DataFrame:
+    """Of the addresses first seen on each day, how many were seen again so many days later.
+
+    An address is reduced to its set of days before anything else, which costs
+    one shuffle and holds a busy crawler in one short row.
+    """
+    days = with_day(timed(log)).groupBy("remote_addr").agg(F.collect_set("day").alias("days"))
+    seen = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counts = seen.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("visitors"))
+    everyone = F.max("visitors").over(Window.partitionBy("first_day"))  # day 0 has them all
+    return counts.withColumn("first_visitors", everyone).withColumn("share", F.col("visitors") / F.col("first_visitors"))
+
+
 def log_lateness(parsed_with_file: DataFrame) -> DataFrame:
     """Lines per whole hours between a line's own hour and its file's rotation hour."""
     fh = W.file_hour_epoch(F.col("file_name"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators import mobility as M
 from tideline.operators import sightings as SG
-from tideline.session import use_utc
+from tideline.session import checkpoint_root, scratch_path, use_utc
 from tideline.sources import read_table
 
 
@@ -191,3 +191,11 @@ def subscriber_mobility_clusters(spark: SparkSession, tables_dir: str) -> DataFr
     """Subscribers clustered by when and how widely they move (k-means on dwell profiles)."""
     from tideline.operators.models import mobility_clusters, mobility_profiles
     return mobility_clusters(mobility_profiles(M.active_intervals(_dedup(spark, tables_dir))))
+
+
+def home_work_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subscriber's home and work cell; also writes the commuters per pair of cells to the shared folder."""
+    checkpoint_root(spark)
+    cells = M.home_work_cells(active_intervals(spark, tables_dir)).checkpoint()
+    M.commuters(cells).write.parquet(scratch_path(spark, "commuters"))
+    return cells

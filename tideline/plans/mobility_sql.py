@@ -209,3 +209,18 @@ FEED_LATENESS = _q("""
 )
 SELECT source, lateness_h, count(*) AS lines FROM y WHERE lateness_h IS NOT NULL GROUP BY 1, 2""")
 
+
+HOME_WORK_CELLS = _q("""
+, seconds AS (
+  SELECT imsi, day, loc, unnest(generate_series(ts, end_ts - INTERVAL 1 SECOND, INTERVAL 1 SECOND)) AS s FROM active
+), spent AS (
+  SELECT imsi, loc, count(*) FILTER (WHERE hour(s) < 7 OR hour(s) >= 20) AS home,
+    count(*) FILTER (WHERE hour(s) BETWEEN 9 AND 16 AND isodow(s) <= 5) AS work
+  FROM seconds GROUP BY imsi, loc
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY imsi ORDER BY home DESC, loc) AS h,
+    row_number() OVER (PARTITION BY imsi ORDER BY work DESC, loc) AS w FROM spent
+)
+SELECT imsi, max(CASE WHEN h = 1 AND home > 0 THEN loc END) AS home_loc, max(home) AS home_seconds,
+  max(CASE WHEN w = 1 AND work > 0 THEN loc END) AS work_loc, max(work) AS work_seconds
+FROM ranked GROUP BY imsi""")

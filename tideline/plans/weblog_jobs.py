@@ -175,6 +175,11 @@ def new_ips_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.new_ips_daily(_log(spark, tables_dir))
 
 
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of first visit, the share of addresses that came back each number of days later."""
+    return T.visitor_retention(_log(spark, tables_dir))
+
+
 def log_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines by whole hours between their own hour and the rotation hour of their file."""
     return T.log_lateness(_log(spark, tables_dir, keep=("line_id", "file_name")))

@@ -211,3 +211,11 @@ SELECT lateness_h, count(*) AS lines FROM x WHERE lateness_h IS NOT NULL GROUP B
 VIEWS_BY_SECTION = _q("""
 SELECT p.section, count(DISTINCT t.request) AS pages, count(*) AS views
 FROM tracked t JOIN tracked_pages p ON t.request = p.page GROUP BY p.section""")
+
+VISITOR_RETENTION = _q("""
+, seen AS (SELECT DISTINCT remote_addr, day FROM timed),
+first AS (SELECT remote_addr, min(day) AS first_day FROM seen GROUP BY 1),
+size AS (SELECT first_day, count(*) AS first_visitors FROM first GROUP BY 1)
+SELECT first_day, CAST(s.day - first_day AS INTEGER) AS days_later, count(*) AS visitors, first_visitors,
+  count(*) / first_visitors AS share
+FROM seen s JOIN first USING (remote_addr) JOIN size USING (first_day) GROUP BY first_day, s.day, first_visitors""")
