@@ -51,36 +51,44 @@ class LanguageModel:
     word_scores: np.ndarray
     ngram_scores: np.ndarray
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean score of the longest known n-grams of an unseen word; zeros if there are none."""
+    def unseen(self, word: str) -> list[int]:
+        """The longest known n-grams of an unseen word; none if even its characters are unknown."""
         marked = f"<{word}>"
         for n in range(LONGEST_NGRAM, 0, -1):
             known = [self.ngrams[g] for i in range(len(marked) - n + 1) if (g := marked[i:i + n]) in self.ngrams]
             if known:
-                return self.ngram_scores[known].mean(axis=0)
-        return np.zeros(len(self.languages))
+                return known
+        return []
 
-    def predict(self, text: str, memory: dict[str, np.ndarray]) -> tuple[str, float, int]:
-        """Language, its probability and the number of words of one whole text."""
+    def predict(self, text: str, memory: dict[str, list[int]]) -> tuple[str, float, int]:
+        """Language, its probability and the number of words of one whole text.
+
+        A known word counts with its own score, an unseen one with the mean
+        score of its n-grams; all are looked up first and added up at once.
+        """
         counts = Counter(_WORDS.findall(text.lower()))
         if not counts or not self.languages:
             return UNKNOWN, 0.0, sum(counts.values())
-        known, weights = [], []
-        total = np.zeros(len(self.languages))
+        known, weights, grams, shares = [], [], [], []
         for word, n in counts.items():
             at = self.words.get(word)
             if at is not None:
                 known.append(at)
                 weights.append(n)
                 continue
-            scores = memory.get(word)
-            if scores is None:
+            found = memory.get(word)
+            if found is None:
                 if len(memory) >= _MEMORY:
                     memory.clear()
-                scores = memory[word] = self.unseen(word)
-            total = total + n * scores
+                found = memory[word] = self.unseen(word)
+            if found:
+                grams += found
+                shares += [n / len(found)] * len(found)
+        total = np.zeros(len(self.languages))
         if known:
-            total = total + np.asarray(weights) @ self.word_scores[known]
+            total += np.asarray(weights) @ self.word_scores[known]
+        if grams:
+            total += np.asarray(shares) @ self.ngram_scores[grams]
         chances = np.exp(total - total.max())
         best = int(chances.argmax())
         return self.languages[best], float(chances[best] / chances.sum()), sum(counts.values())
@@ -137,7 +145,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     bound_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory: dict[str, np.ndarray] = {}
+        memory: dict[str, list[int]] = {}
         for batch in pieces(batches):
             found = [model.predict(text or "", memory) for text in batch.column("text").to_pylist()]
             columns = list(zip(*found, strict=True))
