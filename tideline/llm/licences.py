@@ -1,7 +1,7 @@
 """Licence scans by canonical digest lookup.
 
 A text and each of its lines are brought to one canonical form (case,
-punctuation, copyright lines and equivalent spellings removed), hashed, and the
+punctuation, copyright notices and equivalent spellings removed), hashed, and the
 digests joined to those of known licence texts.
 """
 
@@ -19,6 +19,15 @@ SPELLINGS = (
     (r"\bhttps?\b", "http"),
 )
 
+# How a notice of copyright goes on: with a year or its placeholder, a sign, or a holder's name.  Licence wording that
+# only speaks of copyright ("copyright notice", "COPYRIGHT HOLDERS") has none of these.
+_YEAR = r"(?:[\[<{(]?(?:19|20)\d\d|[\[<{(](?:year|yyyy))\b"
+_HOLDER = r"(?-i:Copyright[ \t]+(?!Act|Holder|Interest|Law|Licen|Notice|Owner|Right|Statement|Treat)(?:by |the )?\p{Lu})"
+# A notice ends with its line, or where the licence begins on the same line.
+COPYRIGHT_NOTICE = (
+    rf"(?im)(?:\bcopyright[ \t:]*(?:\(c\)|©|{_YEAR})|^[ \t#/*;-]*(?:©|\(c\)[ \t]*{_YEAR}|{_HOLDER}))"
+    r".*?(?=permission is hereby granted|permission to use|$)")
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -61,8 +70,8 @@ KNOWN_LICENCES = (
 
 
 def canonical(text: Column) -> Column:
-    """``text`` without copyright lines, case, punctuation and spelling differences; null stays null."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[ \t#/*;-]*(copyright\b|\(c\)|©).*$", " ")
+    """``text`` without copyright notices, case, punctuation and spelling differences; null stays null."""
+    out = F.lower(F.regexp_replace(text, COPYRIGHT_NOTICE, " "))
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for pattern, spelling in SPELLINGS:
         out = F.regexp_replace(out, pattern, spelling)
