@@ -7,74 +7,92 @@ digests joined to those of known licence texts.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words with the same meaning in licence texts, as pattern and canonical spelling.
+# Words with the same meaning in licence texts: a part that every match holds, pattern and canonical spelling.  The last
+# three leave out who is named.
 SPELLINGS = (
-    (r"\blicence(s|d)?\b", "license$1"),
-    (r"\bsub ?licen[sc]e\b", "sublicense"),
-    (r"\bnon ?commercial\b", "noncommercial"),
-    (r"\bcopyright (holder|owner)s?\b", "copyright holder"),
-    (r"\bhttps?\b", "http"),
+    ("licence", r"\blicence(s|d)?\b", "license$1"),
+    ("licen", r"\bsub ?licen[sc]e\b", "sublicense"),
+    ("commercial", r"\bnon ?commercial\b", "noncommercial"),
+    ("infringement", r"\bnon ?infringement\b", "noninfringement"),
+    ("copyright", r"\bcopyright (holder|owner)s?\b", "copyright holder"),
+    ("https", r"\bhttps\b", "http"),
+    ("neither the name", r"\bneither the names? .{1,120}? nor the names? of .{1,80}? may be used\b", "neither name may be used"),
+    ("software is provided by", r"\bsoftware is provided by .{1,120}? as is\b", "software is provided as is"),
+    ("in no event", r"\bin no event (shall|will) .{1,120}? be (held )?liable\b", "in no event liable"),
 )
 
 # How a notice of copyright goes on: with a year or its placeholder, a sign, or a holder's name.  Licence wording that
 # only speaks of copyright ("copyright notice", "COPYRIGHT HOLDERS") has none of these.
 _YEAR = r"(?:[\[<{(]?(?:19|20)\d\d|[\[<{(](?:year|yyyy))\b"
 _HOLDER = r"(?-i:Copyright[ \t]+(?!Act|Holder|Interest|Law|Licen|Notice|Owner|Right|Statement|Treat)(?:by |the )?\p{Lu})"
+# Names to fill in, which may run on to the next line.
+_BLANKS = (r"\s+(?:\(c\)\s+)?(?:_+\s+_+|[\[<{]?(?:year|yyyy|19yy|19xx)[\]>}]?\s+"
+           r"[\[<{]?(?:name\s+of\s+(?:author|copyright\s+owner)|your\s+name)\b)")
 # A notice ends with its line, or where the licence begins on the same line.
+_OPENINGS = (r"permission\s+is\s+(?:hereby\s+)?granted|permission\s+to\s+use|redistribution\s+and\s+use"
+             r"|this\s+software\s+is\s+provided|this\s+is\s+free\s+and|everyone\s+is\s+permitted"
+             r"|(?:licensed|released|distributed)\s+under")
 COPYRIGHT_NOTICE = (
-    rf"(?im)(?:\bcopyright[ \t:]*(?:\(c\)|©|{_YEAR})|^[ \t#/*;-]*(?:©|\(c\)[ \t]*{_YEAR}|{_HOLDER}))"
-    r".*?(?=permission is hereby granted|permission to use|$)")
-
-_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including without
-limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-
-_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
-AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
-PERFORMANCE OF THIS SOFTWARE."""
-
-# Licence id and text: full texts of short licences, and the notices by which works name a licence.
-KNOWN_LICENCES = (
-    ("MIT", _MIT),
-    ("MIT", "MIT License\n" + _MIT),
-    ("ISC", _ISC),
-    ("ISC", "ISC License\n" + _ISC),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Released under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-)
+    rf"(?im)\bcopyright{_BLANKS}"
+    r"|\bcopyright\s+\(c\)(?s:.{1,250}?)(?=\beveryone\s+is\s+permitted\s+to\s+copy)"
+    rf"|(?:\bcopyright[ \t:]*(?:\(c\)|©|{_YEAR})|^[ \t#/*;-]*(?:©|\(c\)[ \t]*{_YEAR}|{_HOLDER})).*?(?={_OPENINGS}|$)"
+    r"|\ball\s+rights\s+reserved\b")
+
+# Sentences by which works name their licence.
+NOTICES = tuple(f"{work}{verb} under {article}{{}}" for work in ("", "This project is ", "This software is ", "This work is ")
+                for verb in ("licensed", "released", "distributed") for article in ("", "the "))
+_APPENDIX = "END OF TERMS AND CONDITIONS"
+
+
+def _known_licences() -> Iterator[tuple[str, str]]:
+    """Licence id and text of all that ``known_licences.jsonl`` lists.
+
+    Each line there has a ``licence`` id and its ``spdx`` ids, and may have full
+    ``texts``, the ``titles`` they may carry, ``names`` for use in a notice and
+    whole ``notices``.
+    """
+    lines = files("tideline.llm").joinpath("known_licences.jsonl").read_text("utf-8").splitlines()
+    for entry in map(json.loads, lines):
+        texts = entry.get("texts", []) + entry.get("notices", [])
+        for text in entry.get("texts", []):
+            texts += [f"{title}\n{text}" for title in entry.get("titles", [])]
+            terms, end, _ = text.partition(_APPENDIX)
+            texts += [terms, terms + end] if end else []
+        texts += [notice.format(name) for name in entry.get("names", []) for notice in NOTICES]
+        texts += [f"SPDX-License-Identifier: {name}" for name in entry["spdx"]]
+        yield from ((entry["licence"], text) for text in texts)
+
+
+# Licence id and text: full texts, and the notices by which works name a licence.
+KNOWN_LICENCES = tuple(_known_licences())
+
+
+def _respelled(part: str, pattern: str, spelling: str) -> Callable[[Column], Column]:
+    return lambda text: F.when(text.contains(part), F.regexp_replace(text, pattern, spelling)).otherwise(text)
 
 
 def canonical(text: Column) -> Column:
-    """``text`` without copyright notices, case, punctuation and spelling differences; null stays null."""
-    out = F.lower(F.regexp_replace(text, COPYRIGHT_NOTICE, " "))
+    """``text`` without copyright notices, case, punctuation and spelling differences; null stays null.
+
+    Patterns run only on texts that hold a part every match has, as plain search is much cheaper.
+    """
+    def without_notices(both: Column) -> Column:
+        lower = both["lower"]
+        signs = lower.contains("copyright") | lower.contains("(c)") | lower.contains("©") | lower.contains("reserved")
+        return F.when(signs, F.lower(F.regexp_replace(both["text"], COPYRIGHT_NOTICE, " "))).otherwise(lower)
+
+    # a lambda's argument is computed once, however often its body names it
+    out = F.transform(F.array(F.struct(text.alias("text"), F.lower(text).alias("lower"))), without_notices)[0]
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
-    for pattern, spelling in SPELLINGS:
-        out = F.regexp_replace(out, pattern, spelling)
+    for part, pattern, spelling in SPELLINGS:
+        out = F.transform(F.array(out), _respelled(part, pattern, spelling))[0]
     return out
 
 
@@ -104,7 +122,8 @@ def find_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
     parts = F.when(F.contains("text", F.lit("\n")), F.concat(F.array("text"), F.split("text", "\n"))).otherwise(
         F.array("text"))
     parts = rows.select("doc_id", F.posexplode(parts).alias("at", "part"))
-    hits = parts.select("doc_id", "at", digest(F.col("part")).alias("licence_digest")).join(known, "licence_digest")
+    hits = parts.select("doc_id", "at", digest(F.col("part")).alias("licence_digest")).join(
+        F.broadcast(known), "licence_digest")
     found = hits.groupBy(F.col("doc_id").alias("hit_id")).agg(
         F.min(F.when(F.col("at") == 0, F.col("licence"))).alias("licence"),
         F.sort_array(F.collect_set("licence")).alias("licences"))
