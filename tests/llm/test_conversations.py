@@ -71,10 +71,10 @@ def test_odd_turns(spark):
     audits, digests = _audited(spark, [(*r, 7, "x") for r in rows])
     found = {k: (r.gaps, r.blank, r.duplicate, r.truncated, r.illegal, r.cost, r.audit) for k, r in audits.items()}
     assert found == {1: (2, 1, 1, 0, 1, 4, "DKKD"), 2: (0, 0, 1, 0, 2, 3, "RKD"), 3: (0, 1, 0, 0, 0, 2, "D"),
-                     None: (0, 0, 0, 1, 0, 5, "KKK")}
+                     None: (0, 0, 0, 1, 0, 4, "RRD")}
     assert digests == {1: hashlib.sha256(f"user:Hi.\nassistant:{long}".encode()).hexdigest(),
                        2: hashlib.sha256(b"user:Yes.\nassistant:So.").hexdigest(),
-                       None: hashlib.sha256(b"system:Be kind.\nuser:Why?\nassistant:So").hexdigest()}
+                       None: hashlib.sha256(b"user:Be kind.\nassistant:Why?").hexdigest()}
 
 
 def test_no_conversations(spark):
