@@ -20,6 +20,7 @@ from tideline.llm import (
     quality,
     repeats,
     secret_scan,
+    warc,
 )
 from tideline.session import scratch_path
 from tideline.sources import read_table
@@ -108,3 +109,11 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal texts of every document, and whether it is the one that stays."""
     return exact_dedup.exact_copies(_documents(spark, tables_dir))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives in the shared folder and read them back: one row per page."""
+    archives = warc.write_archives(read_table(spark, tables_dir, "pages"), scratch_path(spark, "archives"))
+    return warc.read_archives(archives, payloads=False).select(
+        warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of("refers_to").alias("refers_to"), "problem")
