@@ -94,3 +94,29 @@ def time_on_page(log: DataFrame, pages: DataFrame, max_gap_seconds: int = DEFAUL
         F.coalesce(F.col("seconds"), F.lit(0)).cast("bigint").alias("seconds"),
         (F.col("lines") - F.coalesce(F.col("untimed"), F.lit(0))).cast("bigint").alias("timed_views"))
     return out.where(F.col("timed_views") >= 1)
+
+
+def page_steps(log: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S) -> DataFrame:
+    """How often visitors went from one request to a different one: ``src, dst, steps``.
+
+    A step joins two neighbouring lines of a visit, in the order of time and
+    ``line_id``.  Lines are ordered within each client's seconds first; only one
+    row per second, with its first and last request, enters the client's series.
+    Pages that no step touches have a row without ``dst``.
+    """
+    base = timed(log).select("remote_addr", F.unix_seconds("ts").alias("epoch"), "line_id", "request")
+    second = Window.partitionBy("remote_addr", "epoch").orderBy("line_id")
+    whole = second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = _shared(base.select(
+        "remote_addr", "epoch", "request", F.lag("request").over(second).alias("previous"),
+        F.when(F.row_number().over(second) == 1, F.last("request").over(whole)).alias("last")))
+    client = Window.partitionBy("remote_addr").orderBy("epoch")
+    near = F.col("epoch") - F.lag("epoch").over(client) <= gap_seconds
+    between = rows.where("last is not null").select(F.when(near, F.lag("last").over(client)).alias("src"),
+                                                    F.col("request").alias("dst"))
+    within = rows.where("last is null").select(F.col("previous").alias("src"), F.col("request").alias("dst"))
+    steps = between.unionByName(within).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("steps"))
+    moved = F.col("src").isNotNull() & (F.col("src") != F.col("dst"))
+    # lines that open a visit or repeat a request still make their page known
+    return steps.select(F.when(moved, F.col("src")).otherwise(F.col("dst")).alias("src"),
+                        F.when(moved, F.col("dst")).alias("dst"), "steps").groupBy("src", "dst").agg(F.sum("steps").alias("steps"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.operators import sessions as S
 from tideline.operators import traffic as T
 from tideline.operators import weblog as W
+from tideline.operators.graph import node_importance
 from tideline.session import use_utc
 from tideline.sources import read_table
 
@@ -200,6 +201,11 @@ def approx_daily_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.daily_unique_ips(_log(spark, tables_dir), estimated=True)
 
 
+def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request paths ranked by how much visitors' paths through the site lead to them."""
+    return node_importance(S.page_steps(_log(spark, tables_dir))).withColumnRenamed("id", "request")
+
+
 def approx_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request paths with at least 1 % of all valid views."""
     return T.heavy_hitter_pages(_log(spark, tables_dir), share=0.01)
