@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline.session import scratch_path
 
@@ -20,6 +21,13 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
 
 
+def in_share(key: Column, wanted: int, total: int, seed: int) -> Column:
+    """Whether a hash of ``key`` picks its row when about ``wanted`` of ``total`` rows shall be, however many there are."""
+    if total <= wanted:
+        return F.lit(True)
+    return F.xxhash64(F.lit(seed), key) < F.lit(wanted * 2**64 // total - 2**63)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 

@@ -2,7 +2,8 @@
 
 A word seen in training is scored by its log frequency in each language.  An
 unseen word backs off to its longest character n-grams that training knows.
-The learned tables are small and bounded, so they travel with the tasks.
+The tables hold all that the training texts teach; as those are bounded in
+number, the tables travel with the tasks.
 """
 
 from __future__ import annotations
@@ -17,13 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.batches import bound_batches, pieces
+from tideline.llm.batches import bound_batches, in_share, pieces
 
-# Bounds of the fitted model: labelled texts it learns from (chosen by a hash of
-# the id), words it keeps, and n-grams it keeps.
-TRAINING_TEXTS = 20_000
-KEPT_WORDS = 60_000
-KEPT_NGRAMS = 60_000
+TRAINING_TEXTS = 20_000  # labelled texts to learn from, chosen by a hash of the id
 LONGEST_NGRAM = 4
 UNKNOWN = "und"
 RESULT = "doc_id long, lang_pred string, score double, n_words long"
@@ -34,11 +31,7 @@ _MEMORY = 400_000  # unseen words remembered at a time
 
 def sampled(docs: DataFrame, rows: int, seed: int = 11) -> DataFrame:
     """About ``rows`` rows of ``docs``, chosen by a hash of ``doc_id``; all of a smaller table."""
-    total = docs.count()
-    if total <= rows:
-        return docs
-    share = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000))
-    return docs.where(share < int(1_000_000 * rows / total))
+    return docs.where(in_share(F.col("doc_id"), rows, docs.count(), seed))
 
 
 @dataclass
@@ -67,6 +60,8 @@ class LanguageModel:
         score of its n-grams; all are looked up first and added up at once.
         """
         counts = Counter(_WORDS.findall(text.lower()))
+        for word in [word for word in counts if not word.isalpha() and not any(map(str.isalpha, word))]:
+            del counts[word]  # signs such as fractions and superscripts
         if not counts or not self.languages:
             return UNKNOWN, 0.0, sum(counts.values())
         known, weights, grams, shares = [], [], [], []
@@ -104,8 +99,7 @@ def _score_table(rows: list, languages: list[str]) -> tuple[dict[str, int], np.n
 def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from ``labelled(doc_id, text, lang)``; rows without text or language are ignored.
 
-    Learns from at most about ``TRAINING_TEXTS`` texts and keeps the most
-    frequent ``KEPT_WORDS`` words and ``KEPT_NGRAMS`` n-grams.
+    Learns every word and n-gram of at most about ``TRAINING_TEXTS`` texts.
     """
     rows = sampled(labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang"),
                    TRAINING_TEXTS)
@@ -122,12 +116,10 @@ def fit(labelled: DataFrame) -> LanguageModel:
             .otherwise(F.array().cast("array<string>")) for n in range(1, LONGEST_NGRAM + 1)]))
         ngrams = words.select("lang", "n", F.explode(grams).alias("item"))
         tables = []
-        for counts, kept in ((words, KEPT_WORDS), (ngrams, KEPT_NGRAMS)):
+        for counts in (words, ngrams):
             wide = counts.groupBy("item").agg(
-                F.sum("n").alias("total"),
                 *[F.sum(F.when(F.col("lang") == lang, F.col("n"))).alias(f"n{i}") for i, lang in enumerate(languages)])
-            top = wide.orderBy(F.desc("total"), "item").limit(kept)
-            rows = top.select("item", F.array(*[f"n{i}" for i in range(len(languages))]).alias("counts")).collect()
+            rows = wide.select("item", F.array(*[f"n{i}" for i in range(len(languages))]).alias("counts")).collect()
             tables.append(_score_table(rows, languages))
     finally:
         words.unpersist()

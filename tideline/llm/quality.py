@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.llm.batches import bound_batches, pieces
+from tideline.llm.batches import bound_batches, in_share, pieces
 
 TRAINING_TEXTS = 20_000  # labelled texts the model is fitted on, chosen by a hash of the id
 SHRINKAGE = 0.1
@@ -106,8 +106,7 @@ def fit(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> Qua
     bound_batches(docs.sparkSession)
     marked = labels.where("quality in (0, 1) and doc_id is not null").select(
         F.col("doc_id").alias("marked_id"), F.col("quality").cast("int").alias("quality"))
-    share = int(1_000_000 * min(1.0, TRAINING_TEXTS / max(1, marked.count())))
-    marked = marked.where(F.pmod(F.xxhash64(F.lit(5), "marked_id"), F.lit(1_000_000)) < share)
+    marked = marked.where(in_share(F.col("marked_id"), TRAINING_TEXTS, marked.count(), 5))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

@@ -1,15 +1,33 @@
 """Secret scans: fixed patterns, and strings that look random rather than named.
 
-Beside three fixed patterns, long tokens are scored by two character Markov
-models, one of random strings and one of ordinary identifiers.  A token is
-reported when the random model explains it better by a clear margin.
+Beside three fixed patterns, every token of 16 characters or more is scored by
+two character Markov models, one of random strings and one of ordinary
+identifiers.  A token is reported when the random model explains it better by a
+clear margin.
 """
 
 from __future__ import annotations
 
+import argparse
+import builtins
+import calendar
+import datetime
+import decimal
+import logging
+import os
 import re
+import shutil
+import signal
+import socket
+import ssl
+import string
+import subprocess
+import threading
+import urllib.request
+from base64 import b32encode, b64encode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +39,9 @@ from tideline.llm.language import sampled
 
 KINDS = ("assign", "access", "hex", "random")
 TRAINING_TEXTS = 20_000
-MIN_RANDOM = 20     # characters of a token that may be reported as random
+RULED_LINES = [sign * 16 for sign in "-=_/+"]
 BACKOFF = 5         # weight of single characters, in pairs seen
-MIN_MARGIN = 0.5    # log-likelihood ratio per character
+MIN_MARGIN = 1.2    # log-likelihood ratio per character; held-out names stay below it
 RESULT = ("doc_id long, n_assign long, n_access long, n_hex long, n_random long, "
           "found array<struct<kind: string, start: int, end: int>>")
 
@@ -33,6 +51,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
+# names that programmers chose, as the texts may hold none
+PROGRAM_NAMES = sorted({name for module in (argparse, builtins, calendar, datetime, decimal, logging, os, shutil, signal, socket,
+                                            ssl, string, subprocess, threading, urllib.request) for name in dir(module)})
+
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-."
 _CODES = np.full(128, len(ALPHABET), np.int64)
 _CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
@@ -65,20 +87,40 @@ class RandomnessModel:
         """Random-looking tokens of ``text`` that overlap none of the ``known`` spans."""
         found = []
         for m in _TOKEN.finditer(text):
-            token = m.group()
-            if len(token) < MIN_RANDOM or token.isdigit() or not any(c.isdigit() for c in token):
-                continue
             if any(start < m.end() and m.start() < end for start, _, end in known):
                 continue
-            if self.margin(token) >= MIN_MARGIN:
+            if self.margin(m.group()) >= MIN_MARGIN:
                 found.append((m.start(), "random", m.end()))
         return found
 
 
+def random_strings(seed: str) -> list[str]:
+    """Random strings as keys are written: a digest in four alphabets."""
+    digest = sha256(seed.encode()).digest()
+    base32 = b32encode(digest).decode().rstrip("=")
+    return [digest.hex(), base32, base32.lower(), b64encode(digest).decode().rstrip("=")]
+
+
+def identifiers(words: list[str]) -> list[str]:
+    """Names as people make them up: neighbouring words joined in the usual ways, some with a number or a version."""
+    names, start = [], 0
+    while start < len(words):
+        size = 2 + len(names) % 3
+        part = words[start:start + size]
+        joint = ("_", "-", "/", "", ".", "=")[len(names) % 6]
+        name = joint.join(part) if joint else part[0] + "".join(word.capitalize() for word in part[1:])
+        number = ("", "", f"{joint}{len(words)}", f"{joint}v{start % 12}{joint}{size}", f"{joint}{1990 + start % 50}-{1 + start % 12:02d}")
+        name += number[len(names) % 7 % 5]
+        names.append(name.upper() if len(names) % 11 == 0 else name)
+        start += size
+    return names
+
+
 def labelled_tokens(docs: DataFrame) -> DataFrame:
-    """``token, secret`` samples from texts: what the fixed patterns match, and ordinary words.
+    """``token, secret`` samples: random strings and matches of the fixed patterns, and ordinary names.
 
-    Reads about ``TRAINING_TEXTS`` texts at most, chosen by a hash of the id.
+    Names are the words of the texts and those of programs, alone and joined, and ruled lines.  Reads
+    about ``TRAINING_TEXTS`` texts at most, chosen by a hash of the id.
     """
     bound_batches(docs.sparkSession)
 
@@ -86,18 +128,18 @@ def labelled_tokens(docs: DataFrame) -> DataFrame:
         for batch in pieces(batches):
             tokens, secret = [], []
             for text in batch.column("text").to_pylist():
-                end = 0
-                for start, _, stop in pattern_spans(text or ""):
-                    value = re.split(r"[\s:=\"']+", text[start:stop])[-1]
-                    tokens.append(value)
-                    secret.append(True)
-                    words = text[end:start].split()
-                    tokens += words
-                    secret += [False] * len(words)
+                end, words, keys = 0, [], random_strings(text)
+                for start, _, stop in pattern_spans(text):
+                    keys.append(re.split(r"[\s:=\"']+", text[start:stop])[-1])
+                    words += text[end:start].split()
                     end = max(end, stop)
-                words = (text or "")[end:].split()
-                tokens += words
-                secret += [False] * len(words)
+                words += text[end:].split()
+                start = sum(map(len, keys)) * 7 % len(PROGRAM_NAMES)
+                names = PROGRAM_NAMES[start:start + 40]
+                names += identifiers([w for word in words if (w := word.strip(",.;:!?()\"'"))]) + identifiers(names) + RULED_LINES
+                names += words
+                tokens += keys + names
+                secret += [True] * len(keys) + [False] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.string()), pa.array(secret, pa.bool_())],
                                              ["token", "secret"])
 
