@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +37,26 @@ def sampled(docs: DataFrame, rows: int, seed: int = 11) -> DataFrame:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language: one row of numbers for each known word and n-gram."""
+    """Log frequencies per language: one row of numbers for each known word and n-gram.
+
+    Words and n-grams travel as Arrow columns; only tasks build the much larger
+    dictionaries to look them up.
+    """
 
     languages: list[str]
-    words: dict[str, int]
-    ngrams: dict[str, int]
+    known_words: pa.Array
+    known_ngrams: pa.Array
     word_scores: np.ndarray
     ngram_scores: np.ndarray
 
+    @cached_property
+    def words(self) -> dict[str, int]:
+        return {word: i for i, word in enumerate(self.known_words.to_pylist())}
+
+    @cached_property
+    def ngrams(self) -> dict[str, int]:
+        return {ngram: i for i, ngram in enumerate(self.known_ngrams.to_pylist())}
+
     def unseen(self, word: str) -> list[int]:
         """The longest known n-grams of an unseen word; none if even its characters are unknown."""
         marked = f"<{word}>"
@@ -89,11 +102,12 @@ class LanguageModel:
         return self.languages[best], float(chances[best] / chances.sum()), sum(counts.values())
 
 
-def _score_table(rows: list, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
-    """Index of the first column, and centred smoothed log frequencies per language."""
-    counts = np.array([[n or 0 for n in r["counts"]] for r in rows], float).reshape(-1, len(languages))
-    share = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * max(1, len(rows))))
-    return {r["item"]: i for i, r in enumerate(rows)}, share - share.mean(axis=1, keepdims=True)
+def _score_table(table: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The items of the first column, and centred smoothed log frequencies per language from the others."""
+    items, *counts = table.columns
+    counts = np.array([column.to_numpy() for column in counts], np.float32).T
+    share = np.log((counts + 0.5) / (counts.sum(axis=0, dtype=float) + 0.5 * max(1, len(counts)))).astype(np.float32)
+    return items.combine_chunks(), share - share.mean(axis=1, keepdims=True)
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
@@ -108,7 +122,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     try:
         languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
         if not languages:
-            return LanguageModel([], {}, {}, np.zeros((0, 0)), np.zeros((0, 0)))
+            return LanguageModel([], pa.array([], pa.string()), pa.array([], pa.string()), np.zeros((0, 0)), np.zeros((0, 0)))
         marked = F.concat(F.lit("<"), F.col("item"), F.lit(">"))
         grams = F.flatten(F.array(*[
             F.when(F.length(marked) >= n, F.transform(F.sequence(F.lit(1), F.length(marked) - n + 1),
@@ -118,13 +132,12 @@ def fit(labelled: DataFrame) -> LanguageModel:
         tables = []
         for counts in (words, ngrams):
             wide = counts.groupBy("item").agg(
-                *[F.sum(F.when(F.col("lang") == lang, F.col("n"))).alias(f"n{i}") for i, lang in enumerate(languages)])
-            rows = wide.select("item", F.array(*[f"n{i}" for i in range(len(languages))]).alias("counts")).collect()
-            tables.append(_score_table(rows, languages))
+                *[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)])
+            tables.append(_score_table(wide.toArrow()))
     finally:
         words.unpersist()
-    (word_at, word_scores), (ngram_at, ngram_scores) = tables
-    return LanguageModel(languages, word_at, ngram_at, word_scores, ngram_scores)
+    (words, word_scores), (ngrams, ngram_scores) = tables
+    return LanguageModel(languages, words, ngrams, word_scores, ngram_scores)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
