@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.operators.sessions import DEFAULT_SESSION_GAP_S
+from tideline.operators.traffic import traffic_report
 from tideline.operators.weblog import well_formed
 from tideline.session import checkpoint_root
 
@@ -90,3 +91,21 @@ def client_kinds(behaviour: DataFrame, model: PipelineModel) -> DataFrame:
     traits = [c for c in behaviour.columns if c != "remote_addr"]
     return model.transform(behaviour).select(
         "remote_addr", F.when(chance >= 0.5, PROGRAM).otherwise(PERSON).alias("kind"), chance.alias("program_chance"), *traits)
+
+
+def programs(kinds: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """``remote_addr`` of every program: what a review says, and without one the learned kind."""
+    known = reviewed.select("remote_addr", F.col("kind").alias("reviewed"))
+    return kinds.join(known, "remote_addr", "left").where(F.coalesce("reviewed", "kind") == PROGRAM).select("remote_addr")
+
+
+def people_report(log: DataFrame, pages: DataFrame, programs: DataFrame) -> DataFrame:
+    """The traffic report for people alone and for all: ``metric, key, value, value_all``.
+
+    The log is read once: every metric adds up over disjoint groups of clients,
+    so it is taken apart for people and programs and added up again.
+    """
+    marked = log.join(programs.select("remote_addr", F.lit(True).alias("program")), "remote_addr", "left")
+    report = traffic_report(marked.withColumn("program", F.col("program").isNotNull()), pages, by=("program",))
+    return report.groupBy("metric", "key").agg(
+        F.sum(F.when(F.col("program"), 0).otherwise(F.col("value"))).alias("value"), F.sum("value").alias("value_all"))

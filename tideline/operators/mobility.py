@@ -308,3 +308,23 @@ def commuters(cells: DataFrame) -> DataFrame:
     """Subscribers per pair of home and work cell, from ``home_work_cells``."""
     known = cells.where("home_loc is not null and work_loc is not null")
     return known.groupBy("home_loc", "work_loc").agg(F.count(F.lit(1)).alias("subscribers"))
+
+
+def cell_peak_occupancy(active: DataFrame) -> DataFrame:
+    """Per cell and day, the most subscribers at once, when first, and for how many seconds in all.
+
+    A sweep over arrivals and departures.  They are added up per second first,
+    so the running count of even the busiest cell orders 86,400 rows a day at
+    most, however many subscribers it has.  Whoever leaves at the moment
+    another arrives is not there together with them.
+    """
+    event = F.explode(F.array(F.struct(F.unix_seconds("ts").alias("s"), F.lit(1).alias("change")),
+                              F.struct(F.unix_seconds("end_ts").alias("s"), F.lit(-1).alias("change"))))
+    moments = active.select("loc", "day", event.alias("e")).groupBy("loc", "day", "e.s").agg(F.sum("e.change").alias("change"))
+    sweep = Window.partitionBy("loc", "day").orderBy("s")
+    levels = moments.select("loc", "day", "s", F.sum("change").over(sweep.rowsBetween(Window.unboundedPreceding, 0)).alias("present"),
+                            (F.lead("s").over(sweep) - F.col("s")).alias("seconds"))
+    per_level = levels.groupBy("loc", "day", "present").agg(F.min("s").alias("start"), F.sum("seconds").alias("seconds"))
+    top = per_level.groupBy("loc", "day").agg(F.max(F.struct("present", "start", "seconds")).alias("top"))
+    return top.select("loc", "day", F.col("top.present").alias("peak_subscribers"),
+                      times.epoch_to_ts(F.col("top.start")).alias("peak_start"), F.col("top.seconds").alias("peak_seconds"))

@@ -54,8 +54,8 @@ def unique_ips_by_page(log: DataFrame, pages: DataFrame) -> DataFrame:
 METRICS = ("page", "ip", "agent", "hour", "referrer", "page_unique_ips")
 
 
-def traffic_report(log: DataFrame, pages: DataFrame) -> DataFrame:
-    """All six metrics from one scan as ``(metric, key, value)``.
+def traffic_report(log: DataFrame, pages: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """All six metrics from one scan as ``(metric, key, value)``, apart for each value of the columns ``by``.
 
     Each valid row emits one (metric, key) pair per metric it belongs to; the
     distinct-address metric also carries the address.  One aggregation counts
@@ -69,16 +69,16 @@ def traffic_report(log: DataFrame, pages: DataFrame) -> DataFrame:
         return F.struct(F.lit(metric).alias("metric"), key.cast("string").alias("key"),
                         (sub if sub is not None else F.lit(None).cast("string")).alias("sub"))
 
-    pairs = v.select(F.explode(F.array(
+    pairs = v.select(*by, F.explode(F.array(
         pair("page", F.when(tracked, F.col("request"))),
         pair("ip", F.when(tracked, F.col("remote_addr"))),
         pair("agent", F.col("http_user_agent")),
         pair("hour", F.when(F.col("ts").isNotNull(), F.col("hour_key"))),
         pair("referrer", F.col("referer_domain")),
         pair("page_unique_ips", F.when(tracked, F.col("request")), F.col("remote_addr")),
-    )).alias("p")).select("p.*").where(F.col("key").isNotNull())
-    per_sub = pairs.groupBy("metric", "key", "sub").agg(F.count(F.lit(1)).alias("n"))
-    return per_sub.groupBy("metric", "key").agg(
+    )).alias("p")).select(*by, "p.*").where(F.col("key").isNotNull())
+    per_sub = pairs.groupBy(*by, "metric", "key", "sub").agg(F.count(F.lit(1)).alias("n"))
+    return per_sub.groupBy(*by, "metric", "key").agg(
         F.when(F.col("metric") == "page_unique_ips", F.count(F.lit(1))).otherwise(F.sum("n"))
         .cast("bigint").alias("value"))
 

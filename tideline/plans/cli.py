@@ -30,7 +30,7 @@ from tideline.operators import mobility as M
 from tideline.operators import traffic as T
 from tideline.operators.sightings import parse_network, parse_position, sightings
 from tideline.operators.weblog import parse_access_log
-from tideline.plans import mobility_jobs, weblog_jobs
+from tideline.plans import client_jobs, delivery_jobs, mobility_jobs, site_jobs, weblog_jobs
 from tideline.session import use_utc
 from tideline.sinks import write_count_report, write_dwell_report, write_traffic_reports
 from tideline.sources import read_text_lines
@@ -46,10 +46,13 @@ COUNT_REPORTS = {
 }
 
 
+JOB_MODULES = (weblog_jobs, mobility_jobs, client_jobs, site_jobs, delivery_jobs)
+
+
 def job_names() -> list[str]:
     """Every job runnable by name."""
     names = []
-    for mod in (weblog_jobs, mobility_jobs):
+    for mod in JOB_MODULES:
         names += [n for n in dir(mod) if not n.startswith("_") and callable(getattr(mod, n))
                   and getattr(getattr(mod, n), "__module__", "") == mod.__name__]
     return sorted(names)
@@ -100,7 +103,7 @@ def run(spark: SparkSession, job: str, tables_dir: str, output_dir: str, single_
             raise ValueError(f"{job} does not run on raw text; use the Parquet tables")
         df = text_job(spark, job, tables_dir, pages_file)
     else:
-        mod = weblog_jobs if hasattr(weblog_jobs, job) else mobility_jobs
+        mod = next(mod for mod in JOB_MODULES if hasattr(mod, job))
         df = getattr(mod, job)(spark, tables_dir)
     if job in COUNT_REPORTS:
         key, value = COUNT_REPORTS[job]

@@ -15,6 +15,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
 
 
+def _all_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sighting per subscriber and second over both kept line tables, ``feed_lines`` and ``habit_lines``."""
+    lines = _lines(spark, tables_dir).unionByName(read_table(spark, tables_dir, "habit_lines"))
+    return M.dedup_seconds(SG.sightings(lines))
+
+
 def _sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SG.sightings(_lines(spark, tables_dir))
 
@@ -199,3 +205,8 @@ def home_work_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = M.home_work_cells(active_intervals(spark, tables_dir)).checkpoint()
     M.commuters(cells).write.parquet(scratch_path(spark, "commuters"))
     return cells
+
+
+def cell_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The greatest number of subscribers at each cell at once on each day, and when."""
+    return M.cell_peak_occupancy(M.active_intervals(_all_dedup(spark, tables_dir)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,8 @@ PAGES_SCHEMA = T.StructType([
 ])
 
 # Known layouts of the input tables; reading with them skips schema inference.
-KNOWN_SCHEMAS = {"weblog_lines": LINES_SCHEMA, "feed_lines": LINES_SCHEMA, "tracked_pages": PAGES_SCHEMA}
+KNOWN_SCHEMAS = {"tracked_pages": PAGES_SCHEMA} | dict.fromkeys(
+    ("weblog_lines", "feed_lines", "client_lines", "habit_lines"), LINES_SCHEMA)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +56,21 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], line_sep: s
     df = reader.text(paths)
     extra = [c for c in df.columns if c != "value"]
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"), *extra)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of an ordered text report with their place: ``line_no, line`` and any partition columns.
+
+    Files follow each other by name.  Lines are counted per piece of a file
+    first, so that no task has to number a whole report.
+    """
+    df = spark.read.schema(TEXT_SCHEMA).option("lineSep", "\n").text(path)
+    keys = [c for c in df.columns if c != "value"]
+    rows = df.select(*keys, F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    blocks = rows.groupBy(*keys, "file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
+    before = F.sum("n").over(Window.partitionBy(*keys).orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = blocks.select(*keys, "file", "block", F.coalesce(before, F.lit(0)).alias("before"), "first")
+    # a piece is read by one task in order, so ids within it have no gaps
+    return rows.join(starts, [*keys, "file", "block"]).select(
+        *keys, (F.col("before") + F.col("row") - F.col("first") + 1).alias("line_no"), "line")
