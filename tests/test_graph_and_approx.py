@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tideline.operators.graph import connected_components
+from tideline.operators.weblog import timed
 from tideline.plans import mobility_jobs, weblog_jobs
 
 
@@ -94,3 +95,16 @@ def test_heavy_hitters_rule(spark, data_dir):
             assert req not in got
     for req, est in got.items():
         assert abs(est - exact[req]) <= 0.02 * exact[req]
+
+
+def test_visitors_of_every_range_of_days(spark, data_dir):
+    path = f"{data_dir}/sf0.01"
+    by_day = {}
+    for r in timed(weblog_jobs.access_log_parse(spark, path)).select("ts", "remote_addr").collect():
+        by_day.setdefault(r.ts.date(), []).append(r.remote_addr)
+    found = {(r.from_day, r.to_day): r for r in weblog_jobs.visitors_by_date_range(spark, path).collect()}
+    days = sorted(by_day)
+    assert len(found) == len(days) * (len(days) + 1) // 2
+    for (first, last), r in found.items():
+        visitors = [v for day in days if first <= day <= last for v in by_day[day]]
+        assert r.views == len(visitors) and abs(r.visitors_estimate / len(set(visitors)) - 1) < 0.05

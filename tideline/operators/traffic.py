@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions import times
-from tideline.functions.estimates import distinct_estimate
+from tideline.functions.estimates import SKETCH_BITS, distinct_estimate
 from tideline.functions import weblog as W
 from tideline.operators.ranking import arg_max, top_k
 from tideline.operators.weblog import log_day, on_pages, timed, valid_lines, well_formed
@@ -274,3 +274,23 @@ def heavy_hitter_pages(log: DataFrame, share: float = 0.01) -> DataFrame:
     total = counts.select(F.sum("views")).scalar()
     return counts.where(F.col("views") >= total * F.lit(share)).select(
         "request", F.col("views").cast("double").alias("views_estimate"))
+
+
+def daily_visitor_summaries(log: DataFrame) -> DataFrame:
+    """``day, views, visitors``: exact views of every logged day, and its visitors as a sketch of limited size."""
+    return with_day(timed(log)).groupBy("day").agg(
+        F.count(F.lit(1)).alias("views"), F.hll_sketch_agg("remote_addr", SKETCH_BITS).alias("visitors"))
+
+
+def visitors_by_range(summaries: DataFrame) -> DataFrame:
+    """Views and estimated distinct visitors of every range of logged days, from the daily summaries alone.
+
+    For each first day the sketches are merged day by day, so a visitor who
+    comes on several days of a range counts once in it.
+    """
+    first = summaries.select(F.col("day").alias("from_day"))
+    ranges = first.join(summaries, F.col("from_day") <= F.col("day"))
+    upto = Window.partitionBy("from_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.select("from_day", F.col("day").alias("to_day"), F.sum("views").over(upto).alias("views"),
+                         F.hll_union_agg("visitors").over(upto).alias("merged")).select(
+        "from_day", "to_day", "views", F.hll_sketch_estimate("merged").cast("double").alias("visitors_estimate"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators import mobility as M
 from tideline.operators import sightings as SG
+from tideline.operators.routes import moves, next_cells
 from tideline.session import checkpoint_root, scratch_path, use_utc
 from tideline.sources import read_table
 
@@ -210,3 +211,8 @@ def home_work_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cell_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The greatest number of subscribers at each cell at once on each day, and when."""
     return M.cell_peak_occupancy(M.active_intervals(_all_dedup(spark, tables_dir)))
+
+
+def next_cell_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cell that each subscriber moves to next, predicted for the last three days from the moves before them."""
+    return next_cells(moves(_all_dedup(spark, tables_dir)))

@@ -8,7 +8,7 @@ from tideline.operators import sessions as S
 from tideline.operators import traffic as T
 from tideline.operators import weblog as W
 from tideline.operators.graph import node_importance
-from tideline.session import use_utc
+from tideline.session import scratch_path, use_utc
 from tideline.sources import read_table
 
 
@@ -206,6 +206,16 @@ def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return node_importance(S.page_steps(_log(spark, tables_dir))).withColumnRenamed("id", "request")
 
 
+def visitors_by_date_range(spark: SparkSession, tables_dir: str, summaries_dir: str | None = None) -> DataFrame:
+    """Estimated distinct visitors of every range of logged days, from one stored summary per day.
+
+    The summaries are written to ``summaries_dir``, which must not exist; by default to a new folder in the shared one.
+    """
+    path = summaries_dir or scratch_path(spark, "visitor-summaries")
+    T.daily_visitor_summaries(_log(spark, tables_dir)).write.parquet(path)
+    return T.visitors_by_range(spark.read.parquet(path))
+
+
 def approx_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request paths with at least 1 % of all valid views."""
     return T.heavy_hitter_pages(_log(spark, tables_dir), share=0.01)
