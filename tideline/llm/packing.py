@@ -28,6 +28,7 @@ from tideline.llm.batches import bound_batches, pieces, saved
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
+MOST_TASKS = 10_000  # that write shards; each then writes a range of them
 END_OF_TEXT = 50256
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 KEY = 0x5EED
@@ -190,9 +191,10 @@ def write_shards(docs: DataFrame, folder: str, vocabulary_path: str | None = Non
     ``shard-<i>.bin`` with the sequences ``i * shard_sequences`` and on, each
     ``tokens`` little-endian 16-bit ids.  Returns one row per sequence:
     ``slot`` (its place in the order), ``shard``, ``byte_offset``, ``n_tokens``
-    without padding, and ``doc_ids``, the documents it holds a part of.  The
-    shards are written as that result is computed; a task that runs again
-    replaces its files with equal ones.  An empty table writes no file.
+    without padding, and ``doc_ids``, the documents it holds a part of.  All
+    shards are complete when this returns, and the result is read from an index
+    saved after them.  A task that runs again replaces its files with equal ones.
+    An empty table writes no file.
     """
     rows = saved(packed_sequences(docs, _vocabulary_bytes(vocabulary_path), tokens), "sequences")
     parts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n"))  # one row per task that packed texts
@@ -229,11 +231,12 @@ def write_shards(docs: DataFrame, folder: str, vocabulary_path: str | None = Non
             yield batch.drop_columns(["blob"])
         finish()
 
-    # a shard's rows meet in one task in slot order; neighbouring shards go to different tasks
-    return placed.select("slot", "shard", (F.col("slot") % shard_sequences * width).alias("byte_offset"), "n_tokens",
-                         "doc_ids", "blob").repartitionById(max(1, shards), F.col("shard").cast("int")
+    # each task writes a range of whole shards one after the other, in slot order
+    tasks = max(1, min(shards, MOST_TASKS))
+    return saved(placed.select("slot", "shard", (F.col("slot") % shard_sequences * width).alias("byte_offset"), "n_tokens",
+                         "doc_ids", "blob").repartitionById(tasks, F.floor(F.col("shard") * tasks / max(1, shards)).cast("int")
                                                             ).sortWithinPartitions("slot").mapInArrow(
-        run, "slot long, shard long, byte_offset long, n_tokens int, doc_ids array<long>")
+        run, "slot long, shard long, byte_offset long, n_tokens int, doc_ids array<long>"), "shard-index")
 
 
 def read_sequence(folder: str, slot: int, tokens: int = SEQUENCE_TOKENS,
