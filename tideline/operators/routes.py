@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,3 +70,64 @@ def next_cells(all_moves: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
         F.max(F.when(F.col("loc") != F.col("from_loc"), F.struct("chance", "loc"))).alias("best"))
     return found.select("imsi", times.epoch_to_ts(F.col("epoch_s")).alias("ts"), "from_loc", "to_loc",
                         F.coalesce("best.loc", other).alias("predicted_loc"))
+
+
+def _closed_routes(days: list[list[str]], least: int) -> Iterator[tuple[list[str], int]]:
+    """Routes followed on ``least`` days or more that no longer one contains on equally many, with their days.
+
+    Routes grow cell by cell.  For each day that follows the route so far,
+    ``ends`` holds where each of its cells is first reached.
+    """
+    def between(day: list[str], route: list[str], ends: list[int], stop: int) -> list[set[str]]:
+        """Per place in the route, the cells that fit in there on this day before ``stop``."""
+        fits = [set(day[ends[-1] + 1:stop])]
+        for i in range(len(route) - 1, -1, -1):
+            stop = max(k for k in range(stop) if day[k] == route[i])
+            fits.append(set(day[ends[i - 1] + 1 if i else 0:stop]))
+        return fits[::-1]
+
+    def extendable(route: list[str], reached: list[tuple[list[str], list[int]]], whole_day: bool) -> bool:
+        """Whether one more cell fits in at the same place on every day."""
+        days_fits = [between(day, route, ends, len(day) if whole_day else ends[-1] + 1) for day, ends in reached]
+        return any(set.intersection(*fits) - set(route[max(i - 1, 0):i + 1]) for i, fits in enumerate(zip(*days_fits)))
+
+    open_routes = [([], [(day, []) for day in days])]
+    while open_routes:
+        route, reached = open_routes.pop()
+        if route:
+            if extendable(route, reached, False):
+                continue  # whatever the route grows into, a longer one contains it on the same days
+            if len(route) > 1 and not extendable(route, reached, True):
+                yield route, len(reached)
+        longer: dict[str, list[tuple[list[str], list[int]]]] = {}
+        for day, ends in reached:
+            first: dict[str, int] = {}
+            for place in range(ends[-1] + 1 if ends else 0, len(day)):
+                first.setdefault(day[place], place)
+            for cell, place in first.items():
+                longer.setdefault(cell, []).append((day, [*ends, place]))
+        open_routes += [([*route, cell], found) for cell, found in longer.items() if len(found) >= least and route[-1:] != [cell]]
+
+
+def routine_routes(visits: DataFrame, min_days: int = 3, min_share: float = 0.5) -> DataFrame:
+    """Routes that subscribers follow on most of their days: ``imsi, route, cells, days, share``.
+
+    ``visits`` comes from ``subscriber_cell_visits``.  A route is two or more
+    cells, joined by tabs, that a day's visits include in this order, perhaps
+    with others between.  It is routine if followed on ``min_days`` days and on
+    ``min_share`` of the days with a visit.  Routes within a longer one that is
+    followed on equally many days are left out.
+
+    Sequences are mined per subscriber, whose days are a few short lists of
+    cells.  The work can double with each cell that all days have in common, so
+    take out placeholder subscribers that stand for many people.
+    """
+    @F.pandas_udf("array<struct<route: string, cells: int, days: bigint>>")
+    def mined(subscribers: pd.Series) -> pd.Series:
+        return pd.Series([[{"route": "\t".join(route), "cells": len(route), "days": days} for route, days in _closed_routes(
+            [list(day) for day in trips], max(min_days, math.ceil(min_share * len(trips))))] for trips in subscribers])
+
+    daily = visits.groupBy("imsi", "day").agg(F.sort_array(F.collect_list(F.struct("visit_start", "loc"))).alias("trip"))
+    trips = daily.groupBy("imsi").agg(F.collect_list("trip.loc").alias("trips"))
+    found = trips.select("imsi", F.size("trips").alias("all_days"), F.explode(mined("trips")).alias("r"))
+    return found.select("imsi", "r.route", "r.cells", "r.days", (F.col("r.days") / F.col("all_days")).alias("share"))

@@ -8,6 +8,8 @@ in the logged span, and only then order the series with a window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,16 +32,14 @@ def _shared(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def visitor_sessions(log: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S) -> DataFrame:
-    """Visits: a client's valid timed lines split where silence exceeds ``gap_seconds``.
-
-    Exactly ``gap_seconds`` continues a visit; lines sharing a second never
-    split one.  Lines are first counted per (client, second, request); the
-    ordered window runs over the client's distinct seconds only, and the
-    visit each second opens is joined back to the counts.
-    """
+def request_seconds(log: DataFrame) -> DataFrame:
+    """How often each client made each request in each second: ``remote_addr, epoch, request, n``."""
     base = timed(log).select("remote_addr", F.unix_seconds("ts").alias("epoch"), "request")
-    per_req = _shared(base.groupBy("remote_addr", "epoch", "request").agg(F.count(F.lit(1)).alias("n")))
+    return base.groupBy("remote_addr", "epoch", "request").agg(F.count(F.lit(1)).alias("n"))
+
+
+def session_members(per_req: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S) -> DataFrame:
+    """The rows of ``request_seconds`` with ``start``, the first second of the visit that each belongs to."""
     seconds = per_req.select("remote_addr", "epoch").distinct()
     w = Window.partitionBy("remote_addr").orderBy("epoch")
     prev = F.lag("epoch").over(w)
@@ -47,7 +47,11 @@ def visitor_sessions(log: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S) -
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = starts.select("remote_addr", "epoch",
                            F.max(F.when(F.col("_new"), F.col("epoch"))).over(run).alias("start"))
-    members = per_req.join(marked, ["remote_addr", "epoch"])
+    return per_req.join(marked, ["remote_addr", "epoch"])
+
+
+def summarize_sessions(members: DataFrame) -> DataFrame:
+    """One row per visit from ``session_members``."""
     out = members.groupBy("remote_addr", "start").agg(
         F.max("epoch").alias("end"), F.sum("n").cast("bigint").alias("requests"),
         F.count_distinct("request").alias("distinct_requests"))
@@ -59,6 +63,17 @@ def visitor_sessions(log: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S) -
         (F.col("end") - F.col("start")).cast("bigint").alias("duration_s"))
 
 
+def visitor_sessions(log: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S) -> DataFrame:
+    """Visits: a client's valid timed lines split where silence exceeds ``gap_seconds``.
+
+    Exactly ``gap_seconds`` continues a visit; lines sharing a second never
+    split one.  Lines are first counted per (client, second, request); the
+    ordered window runs over the client's distinct seconds only, and the
+    visit each second opens is joined back to the counts.
+    """
+    return summarize_sessions(session_members(_shared(request_seconds(log)), gap_seconds))
+
+
 def session_summary_daily(sessions: DataFrame) -> DataFrame:
     """Per day of session start: visits, visitors, mean length and depth, one-hit visits."""
     day = times.epoch_day(F.unix_seconds("session_start"))
@@ -120,3 +135,33 @@ def page_steps(log: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S) -> Data
     # lines that open a visit or repeat a request still make their page known
     return steps.select(F.when(moved, F.col("src")).otherwise(F.col("dst")).alias("src"),
                         F.when(moved, F.col("dst")).alias("dst"), "steps").groupBy("src", "dst").agg(F.sum("steps").alias("steps"))
+
+
+def related_pages(log: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S, most: int = 10,
+                  left_out: Sequence[str] = ("/static/", "/images/")) -> DataFrame:
+    """The pages most often seen in the same visits as each page: ``page, rank, related_page, together, similarity``.
+
+    A page is a request without its query string; those that begin with one of
+    ``left_out`` are skipped.  ``together`` counts the visits that hold both
+    pages, and ``similarity`` is its share of the visits that hold either.  Ties
+    go to the smaller page.  Each page of a visit meets each other one once, in
+    a join that can split a crawler's long visits over tasks; pairs are counted
+    before they are shuffled, so their number is bounded by the pages of the
+    site, not by its visits.
+    """
+    members = session_members(_shared(request_seconds(log)), gap_seconds)
+    views = members.select("remote_addr", "start", F.substring_index("request", "?", 1).alias("page"))
+    for prefix in left_out:
+        views = views.where(~F.col("page").startswith(prefix))
+    seen = _shared(views.distinct())
+    visits = seen.groupBy("page").agg(F.count(F.lit(1)).alias("visits"))
+    pairs = seen.withColumnRenamed("page", "a").join(seen.withColumnRenamed("page", "b"), ["remote_addr", "start"]).where("a < b")
+    together = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
+    for side in "ab":
+        together = together.join(visits.select(F.col("page").alias(side), F.col("visits").alias(f"visits_{side}")), side)
+    alike = together.select("a", "b", "together", (F.col("together") / (F.col("visits_a") + F.col("visits_b") - F.col("together"))).alias("similarity"))
+    both = alike.select(F.explode(F.array(F.struct(F.col("a").alias("page"), F.col("b").alias("related_page")),
+                                          F.struct(F.col("b").alias("page"), F.col("a").alias("related_page")))).alias("p"), "together", "similarity")
+    best = Window.partitionBy("page").orderBy(F.desc("similarity"), "related_page")
+    return both.select("p.page", "p.related_page", "together", "similarity").withColumn("rank", F.row_number().over(best)).where(
+        F.col("rank") <= most).select("page", "rank", "related_page", "together", "similarity")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.operators import companions as CO
 from tideline.operators import mobility as M
 from tideline.operators import sightings as SG
 from tideline.operators.routes import moves, next_cells
+from tideline.operators.routes import routine_routes as mine_routes
 from tideline.session import checkpoint_root, scratch_path, use_utc
 from tideline.sources import read_table
 
@@ -216,3 +218,15 @@ def cell_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def next_cell_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cell that each subscriber moves to next, predicted for the last three days from the moves before them."""
     return next_cells(moves(_all_dedup(spark, tables_dir)))
+
+
+def routine_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The routes that subscribers with steady habits follow on at least three days and half of their days."""
+    use_utc(spark)
+    habits = SG.sightings(read_table(spark, tables_dir, "habit_lines"))
+    return mine_routes(M.subscriber_cell_visits(M.dedup_seconds(habits)))
+
+
+def travel_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of subscribers who were at the same cells in the same hours."""
+    return CO.travel_companions(CO.trails(_all_dedup(spark, tables_dir)))

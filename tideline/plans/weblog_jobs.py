@@ -206,6 +206,12 @@ def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return node_importance(S.page_steps(_log(spark, tables_dir))).withColumnRenamed("id", "request")
 
 
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each page of both kept logs, the ten pages most often seen in the same visits."""
+    lines = _lines(spark, tables_dir).unionByName(read_table(spark, tables_dir, "client_lines"))
+    return S.related_pages(W.parse_access_log(lines))
+
+
 def visitors_by_date_range(spark: SparkSession, tables_dir: str, summaries_dir: str | None = None) -> DataFrame:
     """Estimated distinct visitors of every range of logged days, from one stored summary per day.
 
