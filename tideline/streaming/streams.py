@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tideline.operators import sessions as SE
 from tideline.operators import sightings as SG
 from tideline.operators.weblog import parse_access_log, timed, valid_lines
 from tideline.sources.tables import LINES_SCHEMA
@@ -154,3 +155,76 @@ def dwell_time_stream(spark: SparkSession, source: str, root: str, checkpoint: s
 
     return _start(lines, checkpoint, sink, "append", available_now)
 
+
+
+# ----------------------------------------------------------------------------- visitor sessions
+
+DEFAULT_LATENESS_S = 36 * 3600
+
+
+def visitor_sessions_stream(spark: SparkSession, source: str, out: str, checkpoint: str, gap_seconds: int = SE.DEFAULT_SESSION_GAP_S,
+                            lateness_seconds: int = DEFAULT_LATENESS_S, available_now: bool = True,
+                            files_per_trigger: int = 1) -> StreamingQuery:
+    """Visitors' sessions kept current, open ones included, however late a line arrives.
+
+    Each micro-batch adds its lines to those of the sessions that a line up to
+    ``lateness_seconds`` late may still change, and divides them anew.  Sessions
+    that no such line can reach any more are closed and leave this working set,
+    so it holds about that much time of the log, whatever the log's length.  A
+    line that comes even later takes its client's closed sessions back into the
+    working set, and they replace the earlier ones.
+    """
+    log = parse_access_log(line_stream(spark, source, files_per_trigger))
+    rows = timed(log).select("remote_addr", "ts", "request", "valid")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = SE.request_seconds(batch).persist()
+        earlier = C.committed(session, out)
+        number = F.col("batch").cast("bigint")
+        last = None if earlier is None else earlier.where(number < batch_id).select(F.max(number)).first()[0]
+        newest = new.select(F.max("epoch")).first()[0]
+        rows, reopened = new, new.select("remote_addr").limit(0)
+        if last is not None:
+            before = C.read_committed(session, out, "newest").where(F.col("batch") == str(last)).first()["newest"]
+            newest = max((n for n in (before, newest) if n is not None), default=None)
+            if before is not None:
+                reopened = new.where(F.col("epoch") < before - lateness_seconds).select("remote_addr").distinct()
+            past = [C.read_committed(session, out, "open").where(F.col("batch") == str(last)),
+                    _still_closed(session, out, "closed", last).join(reopened, "remote_addr", "left_semi")]
+            for part in past:
+                rows = rows.unionByName(part.select(*new.columns))
+            rows = rows.groupBy("remote_addr", "epoch", "request").agg(F.sum("n").alias("n"))
+        members = SE.session_members(rows, gap_seconds).persist()
+        sessions = SE.summarize_sessions(members)
+        reachable = F.lit(newest).cast("bigint") - lateness_seconds - gap_seconds
+        done = sessions.where(F.unix_seconds("session_end") < reachable)
+        keys = done.select("remote_addr", F.unix_seconds("session_start").alias("start"))
+        C.write_batch({"closed": members.join(keys, ["remote_addr", "start"], "left_semi").drop("start"),
+                       "open": members.join(keys, ["remote_addr", "start"], "left_anti").drop("start"),
+                       "closed_sessions": done,
+                       "open_sessions": sessions.join(keys.withColumn("session_start", F.timestamp_seconds("start")).drop("start"),
+                                                      ["remote_addr", "session_start"], "left_anti"),
+                       "reopened": reopened,
+                       "newest": session.createDataFrame([(newest,)], "newest bigint")}, out, str(batch_id))
+        members.unpersist()
+        new.unpersist()
+
+    return _start(rows, checkpoint, sink, "append", available_now)
+
+
+def _still_closed(spark: SparkSession, out: str, name: str, last: int) -> DataFrame:
+    """Rows of closed sessions up to micro-batch ``last`` whose client no later micro-batch has reopened."""
+    number = F.col("batch").cast("bigint")
+    rows = C.read_committed(spark, out, name).where(number <= last)
+    again = C.read_committed(spark, out, "reopened").where(number <= last).groupBy("remote_addr").agg(F.max(number).alias("since"))
+    return rows.join(again, "remote_addr", "left").where(F.col("since").isNull() | (number >= F.col("since"))).drop("since")
+
+
+def read_visitor_sessions(spark: SparkSession, out: str, gap_seconds: int = SE.DEFAULT_SESSION_GAP_S) -> DataFrame:
+    """Current sessions written by ``visitor_sessions_stream``; ``is_open`` if the visitor may still go on."""
+    last = C.committed(spark, out).select(F.max(F.col("batch").cast("bigint"))).first()[0]
+    newest = C.read_committed(spark, out, "newest").where(F.col("batch") == str(last)).first()["newest"]
+    current = C.read_committed(spark, out, "open_sessions").where(F.col("batch") == str(last))
+    rows = _still_closed(spark, out, "closed_sessions", last).unionByName(current).drop("batch")
+    return rows.withColumn("is_open", F.unix_seconds("session_end") >= F.lit(newest).cast("bigint") - gap_seconds)
