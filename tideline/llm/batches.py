@@ -28,6 +28,14 @@ def in_share(key: Column, wanted: int, total: int, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key) < F.lit(wanted * 2**64 // total - 2**63)
 
 
+def free_prefix(docs: DataFrame) -> str:
+    """Underscores that no column name of ``docs`` begins with, for helper columns beside them."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in docs.columns):
+        prefix += "_"
+    return prefix
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 

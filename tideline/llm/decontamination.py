@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.llm.batches import bound_batches, pieces, utf8
+from tideline.llm.batches import bound_batches, free_prefix, pieces, utf8
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 32 << 20  # benchmark text searched for in one pass over the documents
@@ -172,17 +172,19 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, str | None]]]:
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _HITS = T.StructType([
-    T.StructField("_n_words", T.LongType()),
-    T.StructField("_spans", T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()),
+    T.StructField("n_words", T.LongType()),
+    T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()),
                                                       T.StructField("end", T.IntegerType())]))),
-    T.StructField("_items", T.ArrayType(T.StringType()))])
+    T.StructField("items", T.ArrayType(T.StringType()))])
 
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """``docs`` with the words, hit spans and items of each text; one pass per block of the benchmark."""
+    """``docs`` with the words, hit spans and items of each text as last columns; one pass per block of the benchmark."""
     bound_batches(docs.sparkSession)
     names = docs.columns
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema] + _HITS.fields)
+    hits = [free_prefix(docs) + name for name in _HITS.names]
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema] +
+                          [T.StructField(name, f.dataType, True) for name, f in zip(hits, _HITS, strict=True)])
     rows = docs
     for items in _blocks(benchmark):
         index = WindowIndex.build(items, window)
@@ -190,14 +192,14 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], index: WindowIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches):
                 found = index.scan(*utf8(batch.column("text")))
-                if "_items" in batch.schema.names:  # add to what earlier blocks found
-                    spans = [[(s["start"], s["end"]) for s in old] for old in batch.column("_spans").to_pylist()]
+                if hits[2] in batch.schema.names:  # add to what earlier blocks found
+                    spans = [[(s["start"], s["end"]) for s in old] for old in batch.column(hits[1]).to_pylist()]
                     found = [(n, merged(now + old), sorted({*have, *also})) for (n, now, have), old, also
-                             in zip(found, spans, batch.column("_items").to_pylist(), strict=True)]
+                             in zip(found, spans, batch.column(hits[2]).to_pylist(), strict=True)]
                 spans = pa.array([[{"start": a, "end": b} for a, b in s] for _, s, _ in found], pa.list_(_SPAN))
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(c) for c in names], pa.array([n for n, _, _ in found], pa.int64()), spans,
-                     pa.array([i for _, _, i in found], pa.list_(pa.string()))], [*names, *_HITS.names])
+                     pa.array([i for _, _, i in found], pa.list_(pa.string()))], [*names, *hits])
 
         rows = rows.mapInArrow(run, schema)
     return rows
@@ -212,12 +214,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     without an id count as hits but are not listed.
     """
     rows = _with_hits(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), benchmark, window)
-    hit = F.aggregate("_spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
-    return rows.select("doc_id", F.col("_n_words").alias("n_words"), hit.alias("n_hit"),
-                       F.col("_spans").alias("spans"), F.col("_items").alias("items"))
+    n_words, spans, items = rows.columns[-3:]
+    hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return rows.select("doc_id", F.col(n_words).alias("n_words"), hit.alias("n_hit"),
+                       F.col(spans).alias("spans"), F.col(items).alias("items"))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``docs`` that repeat no benchmark window, with all their columns."""
-    return _with_hits(docs, benchmark, window).where(F.size("_spans") == 0).select(
+    """The rows of ``docs`` that repeat no benchmark window, with all their columns, whatever these are called."""
+    rows = _with_hits(docs, benchmark, window)
+    return rows.where(F.size(rows.columns[-2]) == 0).select(
         *[F.col(f"`{c}`") for c in docs.columns])

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.batches import saved
+from tideline.llm.batches import free_prefix, saved
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -106,9 +106,9 @@ def _cuts(sizes: DataFrame, weights: Sequence[float], max_repeats: int) -> DataF
                                ("source", "source_size", "target", "whole", "threshold")]), "cuts")
 
 
-def _copies(key: Column) -> Column:
-    prefix = F.shiftrightunsigned(key, 64 - BUCKET_BITS * LEVELS)
-    return F.col("_mix_whole") + F.when(prefix < F.col("_mix_threshold"), 1).otherwise(0)
+def _copies(key: Column, prefix: str = "") -> Column:
+    place = F.shiftrightunsigned(key, 64 - BUCKET_BITS * LEVELS)
+    return F.col(f"{prefix}_mix_whole") + F.when(place < F.col(f"{prefix}_mix_threshold"), 1).otherwise(0)
 
 
 def _sizes(docs: DataFrame, seed: int) -> DataFrame:
@@ -140,8 +140,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
     Texts are only filtered and repeated in place: each row needs no more than
     the threshold of its source.
     """
+    prefix = free_prefix(docs)
     cuts = _cuts(_sizes(docs, seed), weights, max_repeats)
-    rows = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(cuts, F.equal_null("source", "_mix_source"))
-    times = F.sequence(F.lit(1), _copies(_key(seed)).cast("int"))
-    return rows.where(_copies(_key(seed)) > 0).withColumn("_mix_copy", F.explode(times)).select(
+    cuts = cuts.select(*[F.col(c).alias(prefix + c) for c in cuts.columns])
+    rows = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(cuts, F.equal_null("source", f"{prefix}_mix_source"))
+    copies = _copies(_key(seed), prefix)
+    times = F.sequence(F.lit(1), copies.cast("int"))
+    return rows.where(copies > 0).withColumn(f"{prefix}_mix_copy", F.explode(times)).select(
         *[F.col(f"`{c}`") for c in docs.columns])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.batches import bound_batches, pieces, saved, utf8
+from tideline.llm.batches import bound_batches, free_prefix, pieces, saved, utf8
 from tideline.llm.filters import bitmaps, id_cell, probed
 from tideline.llm.shingles import mixed, shingle_sets
 from tideline.operators.graph import connected_components
@@ -214,9 +214,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Most rows pass straight through; only those that a filter of the dropped
     ids lets suspect are shuffled to look their id up.
     """
-    dropped = saved(near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped_id")), "dropped")
-    cells = bitmaps(dropped.select(id_cell(F.col("_dropped_id")).alias("cell")))
-    rows = probed(docs, id_cell(F.col("doc_id")), cells, "_suspect")
-    cleared = rows.where("_suspect").join(
-        dropped.hint("merge"), F.col("doc_id").cast("long") == F.col("_dropped_id"), "left_anti")
-    return rows.where("not _suspect").unionByName(cleared).drop("_suspect")
+    prefix = free_prefix(docs)
+    dropped_id, suspect = f"{prefix}dropped_id", f"{prefix}suspect"
+    dropped = saved(near_duplicates(docs).where("not kept").select(F.col("doc_id").alias(dropped_id)), "dropped")
+    cells = bitmaps(dropped.select(id_cell(F.col(dropped_id)).alias("cell")))
+    rows = probed(docs, id_cell(F.col("doc_id")), cells, suspect)
+    cleared = rows.where(F.col(suspect)).join(
+        dropped.hint("merge"), F.col("doc_id").cast("long") == F.col(dropped_id), "left_anti")
+    return rows.where(~F.col(suspect)).unionByName(cleared).drop(suspect)
