@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tideline.operators import mobility as M
 from tideline.plans import mobility_jobs, weblog_jobs
 
 
@@ -53,3 +54,15 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_top_k_limits_before_shuffle(spark, data_dir):
     plan = _plan(weblog_jobs.top_pages_daily(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_colocated_pairs_are_never_shuffled(spark, data_dir):
+    """Pairs grow with the square of the subscribers, so only their intervals may go over the network."""
+    plan = _plan(mobility_jobs.colocated_subscribers(spark, f"{data_dir}/sf0.001"))
+    assert _exchanges(plan) == 1 and "REPARTITION_BY_NUM" in plan and "Join" not in plan
+
+
+def test_colocated_pairs_do_not_depend_on_the_blocks(spark, data_dir):
+    active = mobility_jobs.active_intervals(spark, f"{data_dir}/sf0.001")
+    whole, split = (sorted(M.colocated_subscribers(active, block_subscribers=n).collect()) for n in (4000, 2))
+    assert whole and split == whole
