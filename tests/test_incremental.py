@@ -79,3 +79,16 @@ def test_batch_rewrites_and_reads_only_touched_parts(spark, tmp_path):
     table = INC.read_sightings_table(spark, str(root))
     assert table.count() == 41
     assert "PartitionFilters: [concat_ws" in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_upsert_reads_a_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(i, "POS_1", f"{i}\t9\t0\tA\t2013-09-12 09:00:0{i}") for i in range(8)]
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "line_id bigint, file_name string, line string")
+    INC.upsert_sightings(spark, lines, str(tmp_path / "t"))
+    assert read.value == len(rows)

@@ -94,9 +94,14 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("imsi"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def _write(rows: DataFrame, path: str, buckets: int) -> None:
-    """Write ``rows`` with one file per day and bucket."""
-    rows.select("*", _bucket(buckets)).repartition("day", "bucket").write.partitionBy("day", "bucket").parquet(path)
+def _by_part(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` with their ``bucket``, all of a day and bucket in one task."""
+    return rows.select("*", _bucket(buckets)).repartition("day", "bucket")
+
+
+def _write(parts: DataFrame, path: str) -> None:
+    """Write rows that ``_by_part`` has dealt out, with one file per day and bucket."""
+    parts.write.partitionBy("day", "bucket").parquet(path)
 
 
 def _current(spark: SparkSession, root: str, table: str, parts: list[str] | None = None) -> DataFrame | None:
@@ -129,17 +134,19 @@ def upsert_sightings(spark: SparkSession, batch_lines: DataFrame, root: str, wit
     the new version, or None for a batch with no valid sighting.
     """
     version, buckets = _next_version(spark, root, buckets)
+    # kept, as every step below needs it and parsing the lines takes longest
     b = SG.valid_sightings(SG.sightings(batch_lines, prefix)).groupBy("imsi", "day", "epoch_s") \
-        .agg(F.max("loc").alias("loc"))
+        .agg(F.max("loc").alias("loc")).persist()
     touched = b.select("day", _bucket(buckets)).distinct().collect()
     if not touched:
+        b.unpersist()
         return None
     parts = [f"{r.day}/{r.bucket}" for r in touched]
     old = _current(spark, root, "sightings", parts)
     merged = b if old is None else old.select("imsi", "day", "epoch_s", "loc").unionByName(b)
-    merged = merged.groupBy("imsi", "day", "epoch_s").agg(F.max("loc").alias("loc"))
+    merged = _by_part(merged, buckets).groupBy("imsi", "day", "bucket", "epoch_s").agg(F.max("loc").alias("loc"))
     out = f"{root}/sightings/version={version}"
-    _write(merged, out, buckets)
+    _write(merged, out)
     if with_dwell:
         part_sightings = spark.read.parquet(out)
         keys = b.select("imsi", "day").distinct()
@@ -147,7 +154,8 @@ def upsert_sightings(spark: SparkSession, batch_lines: DataFrame, root: str, wit
         old_dwell = _current(spark, root, "dwell", parts)
         if old_dwell is not None:
             rows = old_dwell.join(keys, ["imsi", "day"], "left_anti").select(*rows.columns).unionByName(rows)
-        _write(rows, f"{root}/dwell/version={version}", buckets)
+        _write(_by_part(rows, buckets), f"{root}/dwell/version={version}")
+    b.unpersist()
     spark.createDataFrame([(version, r.day, r.bucket, buckets) for r in touched], _PARTS_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(f"{root}/_parts")
     return version
