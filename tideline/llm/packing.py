@@ -36,7 +36,7 @@ ROUNDS = 4
 
 # How the vocabulary's texts were split before byte pairs were merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MEMORY = 800_000  # words whose ids a Python worker remembers at a time
+_MEMORY = 200_000  # words whose ids a Python worker remembers at a time, about 26 MB
 
 
 def _encoding(vocabulary: bytes):
