@@ -75,3 +75,16 @@ def test_companions_need_shared_hours_in_two_cells(spark):
     sightings = spark.createDataFrame(seen * 2, "imsi string, epoch_s long, loc string")
     assert _by_pair(travel_companions(trails(sightings)).collect()) == {("a", "b"): (20, 2, 1.0)}
     assert travel_companions(trails(sightings.where(F.lit(False)))).count() == 0
+
+
+def test_companions_do_not_depend_on_the_blocks(spark):
+    # made-up travellers: all share one busy hour, each also goes with some of the others
+    rng = random.Random(3)
+    seen = {(f"s{who}", hour * 3600, f"{who % 7 if rng.random() < 0.7 else rng.randrange(7)}-{hour % 3}") for who in range(70) for hour in range(30)}
+    trail = trails(spark.createDataFrame(sorted(seen | {(f"s{who}", 0, "all") for who in range(70)}), "imsi string, epoch_s long, loc string")).persist()
+    places = {}
+    for r in trail.collect():
+        places.setdefault(r.imsi, set()).add((r.loc, r.hour_s))
+    want = _plain_companions(places)
+    assert len(want) > 100
+    assert _by_pair(travel_companions(trail).collect()) == _by_pair(travel_companions(trail, block_places=300).collect()) == want
