@@ -7,6 +7,7 @@ from tideline.operators import mobility as M
 from tideline.operators.sightings import sightings
 from tideline.operators.weblog import parse_access_log
 from tideline.streaming import incremental as INC
+from tideline.streaming import streams as ST
 
 LINE = '1.1.1.{i} - - [12/May/2024:07:11:3{i} +0000] "GET /p HTTP/1.1" 200 5 "-" "a b"'
 
@@ -92,3 +93,17 @@ def test_upsert_reads_a_batch_once(spark, tmp_path):
     lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "line_id bigint, file_name string, line string")
     INC.upsert_sightings(spark, lines, str(tmp_path / "t"))
     assert read.value == len(rows)
+
+
+def _refuse(*args, **kwargs):
+    raise AssertionError("not needed for this job")
+
+
+def test_log_stream_keeps_no_rows_and_needs_no_python_worker(spark, tmp_path, monkeypatch):
+    lines_df(spark, ["short line", LINE.format(i=1), LINE.format(i=2)]).write.parquet(f"{tmp_path}/in")
+    monkeypatch.setattr(type(spark.range(1)), "persist", _refuse)
+    monkeypatch.setattr(type(spark), "createDataFrame", _refuse)
+    out = f"{tmp_path}/out"
+    ST.log_ingest_stream(spark, f"{tmp_path}/in", out, f"{tmp_path}/state").awaitTermination()
+    assert sorted(r.valid for r in ST.read_log_ingest(spark, out).collect()) == [False, True, True]
+    assert [r.line for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["short line"]

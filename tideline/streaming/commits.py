@@ -13,14 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
-COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.StringType(), False),
-                              T.StructField("attempt", T.StringType(), False)])
-
-
 def new_attempt() -> str:
     """A fresh attempt id (prefixed so partition discovery keeps it a string)."""
     return "a" + uuid.uuid4().hex
@@ -44,8 +39,9 @@ def write_batch(frames: dict[str, DataFrame], root: str, batch: str) -> str:
 
 def commit(spark: SparkSession, root: str, batch: str, attempt: str) -> None:
     """Append the commit row of one attempt (one small file)."""
-    spark.createDataFrame([(str(batch), attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("append") \
-        .parquet(f"{root}/_commits")
+    # a row of constants, since local rows would start a Python worker for each commit
+    spark.range(1, numPartitions=1).select(F.lit(str(batch)).alias("batch"), F.lit(attempt).alias("attempt")) \
+        .write.mode("append").parquet(f"{root}/_commits")
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

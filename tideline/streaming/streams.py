@@ -41,17 +41,16 @@ def _start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None
 
 def log_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                       available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
-    """Parse log lines as they arrive; valid rows to ``out/valid``, rejects to ``out/quarantine``."""
-    lines = line_stream(spark, source, files_per_trigger)
-    parsed = parse_access_log(lines, keep=("line_id", "file_name", "line"))
+    """Parse log lines as they arrive; valid rows to ``out/valid``, rejects to ``out/quarantine``.
 
+    Each of the two outputs parses the lines for itself, which takes less time
+    and memory than keeping the parsed rows of a micro-batch.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        C.write_batch({"valid": rows.where(F.col("valid")).drop("file_name", "line"),
-                       "quarantine": rows.where(~F.col("valid"))}, out, str(batch_id))
-        rows.unpersist()
+        rejected = parse_access_log(batch, keep=("line_id", "file_name", "line")).where(~F.col("valid"))
+        C.write_batch({"valid": valid_lines(parse_access_log(batch)), "quarantine": rejected}, out, str(batch_id))
 
-    return _start(parsed, checkpoint, sink, "append", available_now)
+    return _start(line_stream(spark, source, files_per_trigger), checkpoint, sink, "append", available_now)
 
 
 def read_log_ingest(spark: SparkSession, out: str) -> DataFrame:
