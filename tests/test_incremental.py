@@ -107,3 +107,10 @@ def test_log_stream_keeps_no_rows_and_needs_no_python_worker(spark, tmp_path, mo
     ST.log_ingest_stream(spark, f"{tmp_path}/in", out, f"{tmp_path}/state").awaitTermination()
     assert sorted(r.valid for r in ST.read_log_ingest(spark, out).collect()) == [False, True, True]
     assert [r.line for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["short line"]
+
+
+def test_upsert_needs_no_python_worker(spark, tmp_path, monkeypatch):
+    batch = feed_df(spark, [("POS_1", "1\t9\t0\tA\t2013-09-12 09:00:00"), ("POS_1", "1\t9\t0\tB\t2013-09-13 09:00:00")])
+    monkeypatch.setattr(type(spark), "createDataFrame", _refuse)
+    INC.upsert_sightings(spark, batch, str(tmp_path / "t"))
+    assert {r.loc for r in INC.read_sightings_table(spark, str(tmp_path / "t")).select("loc").toLocalIterator()} == {"A", "B"}

@@ -26,7 +26,6 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tideline.operators import mobility as M
 from tideline.operators import sightings as SG
@@ -75,11 +74,6 @@ def read_log_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
 
 DEFAULT_BUCKETS = 4
 
-_PARTS_SCHEMA = T.StructType([T.StructField("version", T.StringType(), False),
-                              T.StructField("day", T.DateType(), False),
-                              T.StructField("bucket", T.IntegerType(), False),
-                              T.StructField("buckets", T.IntegerType(), False)])
-
 
 def _next_version(spark: SparkSession, root: str, buckets: int) -> tuple[str, int]:
     """One above the last committed version, so that order never depends on a clock, and the table's bucket count."""
@@ -155,9 +149,10 @@ def upsert_sightings(spark: SparkSession, batch_lines: DataFrame, root: str, wit
         if old_dwell is not None:
             rows = old_dwell.join(keys, ["imsi", "day"], "left_anti").select(*rows.columns).unionByName(rows)
         _write(_by_part(rows, buckets), f"{root}/dwell/version={version}")
-    b.unpersist()
-    spark.createDataFrame([(version, r.day, r.bucket, buckets) for r in touched], _PARTS_SCHEMA).coalesce(1) \
+    # taken from the batch, since local rows would start a Python worker for each upsert
+    b.select(F.lit(version).alias("version"), "day", _bucket(buckets), F.lit(buckets).alias("buckets")).distinct().coalesce(1) \
         .write.mode("append").parquet(f"{root}/_parts")
+    b.unpersist()
     return version
 
 
