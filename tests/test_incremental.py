@@ -114,3 +114,15 @@ def test_upsert_needs_no_python_worker(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark), "createDataFrame", _refuse)
     INC.upsert_sightings(spark, batch, str(tmp_path / "t"))
     assert {r.loc for r in INC.read_sightings_table(spark, str(tmp_path / "t")).select("loc").toLocalIterator()} == {"A", "B"}
+
+
+def test_busy_days_get_more_parts_and_dwell_needs_no_second_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(INC, "PART_SIGHTINGS", 5)
+    lines = feed_df(spark, [("POS_1", f"{i}\t9\t0\tA\t2013-09-12 09:{m}:00") for i in range(40) for m in (10, 20)])
+    INC.upsert_sightings(spark, lines, str(tmp_path / "t"))
+    assert {r.buckets for r in spark.read.parquet(f"{tmp_path}/t/_parts").collect()} == {16}
+    assert INC.read_dwell_table(spark, str(tmp_path / "t")).where("dwell_seconds = 600").count() == 40
+    dealt = INC.read_sightings_table(spark, str(tmp_path / "t")).selectExpr(
+        "imsi", "day", "loc", "unix_seconds(ts) AS epoch_s", "length(imsi) AS bucket").repartition("day", "bucket")
+    plan = M.dwell_from_dedup(dealt, parts=("bucket",))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

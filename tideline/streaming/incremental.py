@@ -12,9 +12,8 @@ Log ingestion (``ingest_log_files``)
 Sightings upsert and dwell refresh (``upsert_sightings``)
     Both tables are split by day and by a hash bucket of the subscriber.  A
     batch writes a new version of each part it touches (old rows of the part
-    merged with the batch, greatest cell per subscriber-second; dwell recomputed
-    for the touched subscriber-days, other subscribers' rows carried over), then
-    commits the list of parts it versioned.  Readers scan each part's latest
+    merged with the batch, greatest cell per subscriber-second; dwell computed
+    from the merged rows while they are at hand), then commits the list of parts it versioned.  Readers scan each part's latest
     committed version only.  The merge is idempotent and independent of batch
     order.  Batches are applied by one writer at a time.  Superseded versions
     stay on disk until the owner of the tables removes them.
@@ -73,9 +72,10 @@ def read_log_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
 # ----------------------------------------------------------------------------- versioned tables
 
 DEFAULT_BUCKETS = 4
+PART_SIGHTINGS = 500_000  # parts are the unit of parallel work, so busy days get more of them
 
 
-def _next_version(spark: SparkSession, root: str, buckets: int) -> tuple[str, int]:
+def _next_version(spark: SparkSession, root: str, buckets: int | None) -> tuple[str, int | None]:
     """One above the last committed version, so that order never depends on a clock, and the table's bucket count."""
     number = 0
     log = C.read_or_none(spark, f"{root}/_parts")
@@ -88,14 +88,10 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("imsi"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def _by_part(rows: DataFrame, buckets: int) -> DataFrame:
-    """``rows`` with their ``bucket``, all of a day and bucket in one task."""
-    return rows.select("*", _bucket(buckets)).repartition("day", "bucket")
-
-
-def _write(parts: DataFrame, path: str) -> None:
-    """Write rows that ``_by_part`` has dealt out, with one file per day and bucket."""
-    parts.write.partitionBy("day", "bucket").parquet(path)
+def _buckets_for(batch: DataFrame) -> int:
+    """Enough parts for the fullest day of ``batch`` to hold ``PART_SIGHTINGS`` each."""
+    most = batch.groupBy("day").count().agg(F.max("count")).first()[0] or 0
+    return max(DEFAULT_BUCKETS, -(-most // PART_SIGHTINGS))
 
 
 def _current(spark: SparkSession, root: str, table: str, parts: list[str] | None = None) -> DataFrame | None:
@@ -118,39 +114,37 @@ def _current(spark: SparkSession, root: str, table: str, parts: list[str] | None
 
 def upsert_sightings(spark: SparkSession, batch_lines: DataFrame, root: str, with_dwell: bool = True,
                      prefix: str = "POS", max_gap_seconds: int = M.DEFAULT_MAX_GAP_S,
-                     buckets: int = DEFAULT_BUCKETS) -> str | None:
+                     buckets: int | None = None) -> str | None:
     """Merge a batch of feed lines into ``root/sightings`` and refresh ``root/dwell``.
 
     ``sightings`` holds one row per subscriber-second (greatest cell wins);
-    ``dwell`` is recomputed for the subscriber-days the batch touches, and its
-    rows replace theirs.  ``buckets`` is the number of parts of a day; the first
-    batch fixes it, so choose it for parts of a few hundred megabytes.  Returns
-    the new version, or None for a batch with no valid sighting.
+    ``dwell`` is computed anew for the parts that the batch touches.  ``buckets``
+    is the number of parts of a day; the first batch fixes it, by its fullest day
+    if none is given.  Old and new rows are dealt out to the parts once, and both
+    tables are written from there.  Returns the new version, or None for a batch
+    with no valid sighting.
     """
     version, buckets = _next_version(spark, root, buckets)
-    # kept, as every step below needs it and parsing the lines takes longest
-    b = SG.valid_sightings(SG.sightings(batch_lines, prefix)).groupBy("imsi", "day", "epoch_s") \
-        .agg(F.max("loc").alias("loc")).persist()
-    touched = b.select("day", _bucket(buckets)).distinct().collect()
-    if not touched:
+    # kept, as the parts must be known before their old rows are read, and parsing the lines takes longest
+    b = SG.valid_sightings(SG.sightings(batch_lines, prefix)).select("imsi", "day", "epoch_s", "loc").persist()
+    buckets = buckets or _buckets_for(b)
+    touched = b.select("day", _bucket(buckets)).distinct()
+    parts = [f"{r.day}/{r.bucket}" for r in touched.collect()]
+    if not parts:
         b.unpersist()
         return None
-    parts = [f"{r.day}/{r.bucket}" for r in touched]
     old = _current(spark, root, "sightings", parts)
-    merged = b if old is None else old.select("imsi", "day", "epoch_s", "loc").unionByName(b)
-    merged = _by_part(merged, buckets).groupBy("imsi", "day", "bucket", "epoch_s").agg(F.max("loc").alias("loc"))
-    out = f"{root}/sightings/version={version}"
-    _write(merged, out)
+    merged = b if old is None else old.select(*b.columns).unionByName(b)
+    merged = merged.select("*", _bucket(buckets)).repartition("day", "bucket").groupBy("day", "bucket", "imsi", "epoch_s").agg(
+        F.max("loc").alias("loc"))
+    if with_dwell:
+        merged = merged.sortWithinPartitions("day", "bucket", "imsi", "epoch_s").persist()
+    merged.write.partitionBy("day", "bucket").parquet(f"{root}/sightings/version={version}")
     if with_dwell:
-        part_sightings = spark.read.parquet(out)
-        keys = b.select("imsi", "day").distinct()
-        rows = M.dwell_from_dedup(part_sightings.join(keys, ["imsi", "day"], "left_semi"), max_gap_seconds)
-        old_dwell = _current(spark, root, "dwell", parts)
-        if old_dwell is not None:
-            rows = old_dwell.join(keys, ["imsi", "day"], "left_anti").select(*rows.columns).unionByName(rows)
-        _write(_by_part(rows, buckets), f"{root}/dwell/version={version}")
+        M.dwell_from_dedup(merged, max_gap_seconds, ("bucket",)).write.partitionBy("day", "bucket").parquet(f"{root}/dwell/version={version}")
+        merged.unpersist()
     # taken from the batch, since local rows would start a Python worker for each upsert
-    b.select(F.lit(version).alias("version"), "day", _bucket(buckets), F.lit(buckets).alias("buckets")).distinct().coalesce(1) \
+    touched.select(F.lit(version).alias("version"), "day", "bucket", F.lit(buckets).alias("buckets")).coalesce(1) \
         .write.mode("append").parquet(f"{root}/_parts")
     b.unpersist()
     return version

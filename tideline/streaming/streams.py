@@ -146,7 +146,7 @@ def read_cell_presence(spark: SparkSession, out: str) -> DataFrame:
 def dwell_time_stream(spark: SparkSession, source: str, root: str, checkpoint: str, prefix: str = "POS",
                       available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Dwell kept current from a stream: each micro-batch upserts its sightings and
-    recomputes the subscriber-days it touches (late lines included)."""
+    recomputes the parts of days it touches (late lines included)."""
     lines = line_stream(spark, source, files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
