@@ -38,8 +38,11 @@ def request_seconds(log: DataFrame) -> DataFrame:
     return base.groupBy("remote_addr", "epoch", "request").agg(F.count(F.lit(1)).alias("n"))
 
 
-def session_members(per_req: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S) -> DataFrame:
-    """The rows of ``request_seconds`` with ``start``, the first second of the visit that each belongs to."""
+def session_members(per_req: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S, open_from: int | None = None) -> DataFrame:
+    """The rows of ``request_seconds`` with ``start``, the first second of the visit that each belongs to.
+
+    Given ``open_from``, ``closed`` tells whether that visit ended before this second.
+    """
     seconds = per_req.select("remote_addr", "epoch").distinct()
     w = Window.partitionBy("remote_addr").orderBy("epoch")
     prev = F.lag("epoch").over(w)
@@ -47,6 +50,10 @@ def session_members(per_req: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = starts.select("remote_addr", "epoch",
                            F.max(F.when(F.col("_new"), F.col("epoch"))).over(run).alias("start"))
+    if open_from is not None:
+        # a client's visits follow each other, so all from the first open one on are open
+        first_open = F.min(F.when(F.col("epoch") >= open_from, F.col("start"))).over(Window.partitionBy("remote_addr"))
+        marked = marked.withColumn("closed", F.coalesce(F.col("start") < first_open, F.lit(True)))
     return per_req.join(marked, ["remote_addr", "epoch"])
 
 

@@ -179,33 +179,27 @@ def visitor_sessions_stream(spark: SparkSession, source: str, out: str, checkpoi
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         new = SE.request_seconds(batch).persist()
-        earlier = C.committed(session, out)
-        number = F.col("batch").cast("bigint")
-        last = None if earlier is None else earlier.where(number < batch_id).select(F.max(number)).first()[0]
-        newest = new.select(F.max("epoch")).first()[0]
+        oldest, newest = new.select(F.min("epoch"), F.max("epoch")).first()
         rows, reopened = new, new.select("remote_addr").limit(0)
+        number = F.col("batch").cast("bigint")
+        last = None
+        if C.committed(session, out) is not None:
+            last = C.read_committed(session, out, "newest").where(number < batch_id).orderBy(number.desc()).first()
         if last is not None:
-            before = C.read_committed(session, out, "newest").where(F.col("batch") == str(last)).first()["newest"]
-            newest = max((n for n in (before, newest) if n is not None), default=None)
-            if before is not None:
+            before, past = last["newest"], C.read_committed(session, out, "open").where(F.col("batch") == last["batch"])
+            rows = rows.unionByName(past.select(*new.columns))
+            if before is not None and oldest is not None and oldest < before - lateness_seconds:
+                # only such lines make it necessary to search the closed sessions
                 reopened = new.where(F.col("epoch") < before - lateness_seconds).select("remote_addr").distinct()
-            past = [C.read_committed(session, out, "open").where(F.col("batch") == str(last)),
-                    _still_closed(session, out, "closed", last).join(reopened, "remote_addr", "left_semi")]
-            for part in past:
-                rows = rows.unionByName(part.select(*new.columns))
-            rows = rows.groupBy("remote_addr", "epoch", "request").agg(F.sum("n").alias("n"))
-        members = SE.session_members(rows, gap_seconds).persist()
-        sessions = SE.summarize_sessions(members)
-        reachable = F.lit(newest).cast("bigint") - lateness_seconds - gap_seconds
-        done = sessions.where(F.unix_seconds("session_end") < reachable)
-        keys = done.select("remote_addr", F.unix_seconds("session_start").alias("start"))
-        C.write_batch({"closed": members.join(keys, ["remote_addr", "start"], "left_semi").drop("start"),
-                       "open": members.join(keys, ["remote_addr", "start"], "left_anti").drop("start"),
-                       "closed_sessions": done,
-                       "open_sessions": sessions.join(keys.withColumn("session_start", F.timestamp_seconds("start")).drop("start"),
-                                                      ["remote_addr", "session_start"], "left_anti"),
+                closed = _still_closed(session, out, "closed", int(last["batch"])).join(reopened, "remote_addr", "left_semi")
+                rows = rows.unionByName(closed.select(*new.columns))
+            newest = max((n for n in (before, newest) if n is not None), default=None)
+        members = SE.session_members(rows, gap_seconds, (newest or 0) - lateness_seconds - gap_seconds).persist()
+        done, going = members.where("closed"), members.where("NOT closed")
+        C.write_batch({"closed": done.select(*new.columns), "open": going.select(*new.columns),
+                       "closed_sessions": SE.summarize_sessions(done), "open_sessions": SE.summarize_sessions(going),
                        "reopened": reopened,
-                       "newest": session.createDataFrame([(newest,)], "newest bigint")}, out, str(batch_id))
+                       "newest": session.range(1, numPartitions=1).select(F.lit(newest).cast("bigint").alias("newest"))}, out, str(batch_id))
         members.unpersist()
         new.unpersist()
 
