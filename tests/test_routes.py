@@ -1,6 +1,7 @@
 """Next-cell prediction: better than the most frequent next cell, and blind to what comes later."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -44,3 +45,10 @@ def test_later_sightings_change_nothing(spark):
     assert {key: other[key] for key in found} == found
     assert predicted([("a", 0, 1, "x"), ("a", 0, 2, "y")]).popitem()[1] is None
     assert predicted([]) == {}
+
+
+def test_own_contexts_are_not_shuffled(spark):
+    found = next_cells(moves(_dedup(spark, [("a", day, hour, loc) for day in range(5) for hour, loc in ((7, "home"), (9, "work"))])))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\), ", found._jdf.queryExecution().executedPlan().toString())
+    assert any(re.fullmatch(r"imsi#\d+, \d+", k) for k in keys)
+    assert not any("imsi" in k and "context" in k for k in keys)

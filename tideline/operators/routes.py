@@ -30,14 +30,35 @@ def moves(dedup: DataFrame) -> DataFrame:
     return steps.withColumn("before", F.lag("from_loc").over(day_window()))
 
 
-def _contexts() -> Column:
+def _contexts(known: list[tuple[str, ...]]) -> Column:
     """What is known before a move, as strings that name the kind of knowledge and its values."""
     hour = F.floor(F.pmod("left_s", F.lit(times.SECONDS_PER_DAY)) / times.SECONDS_PER_HOUR).cast("int")
-    part = F.floor(hour / 4)
-    known = [("from_loc",), (part, "from_loc"), ("before", "from_loc"), ("imsi",), ("imsi", part), ("imsi", hour), ("imsi", "from_loc"),
-             ("imsi", "before", "from_loc"), ("imsi", part, "from_loc"), ("imsi", hour, "from_loc"), ("imsi", hour, "before", "from_loc")]
-    return F.array(*[F.concat_ws("\t", F.lit(str(i)), *[F.coalesce(F.col(c) if isinstance(c, str) else c.cast("string"), F.lit(""))
-                                                       for c in columns]) for i, columns in enumerate(known)])
+    times_of_day = {"hour": hour.cast("string"), "part": F.floor(hour / 4).cast("string")}
+    return F.explode(F.array(*[F.concat_ws("\t", F.lit(str(i)), *[F.coalesce(times_of_day.get(c, F.col(c)), F.lit(""))
+                                                                for c in columns]) for i, columns in enumerate(known)])).alias("context")
+
+
+ANYBODY = [("from_loc",), ("part", "from_loc"), ("before", "from_loc")]
+SUBSCRIBER = [(), ("part",), ("hour",), ("from_loc",), ("before", "from_loc"), ("part", "from_loc"), ("hour", "from_loc"),
+              ("hour", "before", "from_loc")]
+
+
+def _with_proposals(counts: DataFrame, *keys: str) -> DataFrame:
+    """Adds ``first`` and ``second``, the cells that most of the ``n`` moves of a context led to, with their chances.
+
+    There are two, as the subscriber may be at one of them already.
+    """
+    same = Window.partitionBy(*keys)
+    chance = F.col("n") / (F.sum("n").over(same) + DOUBT)
+    ranked = counts.withColumns({"proposal": F.when(F.col("n") > 0, F.struct(chance.alias("chance"), F.col("to_loc").alias("loc"))),
+                                 "rank": F.row_number().over(same.orderBy(F.desc("n"), "to_loc"))})
+    return ranked.withColumns({name: F.max(F.when(F.col("rank") == i, F.col("proposal"))).over(same)
+                               for i, name in ((1, "first"), (2, "second"))}).drop("proposal")
+
+
+def _best() -> Column:
+    """The likelier of both proposals that is not where the subscriber is."""
+    return F.greatest(*[F.when(F.col(f"{p}.loc") != F.col("from_loc"), F.col(p)) for p in ("first", "second")]).alias("best")
 
 
 def next_cells(all_moves: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
@@ -48,26 +69,36 @@ def next_cells(all_moves: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     cell, proposes the cells that earlier moves in it led to most.  The proposal
     with the best chance counts, where rarely seen contexts are trusted less, so
     that they fall back to shorter ones.  A cell that nobody has left before
-    leads to where most moves led.  Counts are aggregated before they are
-    joined, so a busy cell or subscriber adds two rows per context, not one per
-    move.
+    leads to where most moves led.
+
+    Most contexts are a subscriber's own.  Moves are dealt out by subscriber
+    before they are multiplied by these contexts, which are then counted and
+    looked up where they are.  A subscriber has one move a second at most, so
+    even a placeholder that stands for many people fits in a task.
     """
-    checkpoint_root(all_moves.sparkSession)
+    spark = all_moves.sparkSession
+    checkpoint_root(spark)
     rows = all_moves.checkpoint()
     days = [r["day"] for r in rows.select("day").distinct().orderBy(F.desc("day")).limit(test_days).collect()]
-    first = F.lit(min(days, default=None)).cast("date")
-    known = rows.where(F.col("day") < first).select(F.explode(_contexts()).alias("context"), "to_loc").groupBy("context", "to_loc").agg(
-        F.count(F.lit(1)).alias("n"))
-    same = Window.partitionBy("context")
-    # two proposals each, as the subscriber may be at one of them already
-    best = known.select(F.col("context").alias("known"), F.col("to_loc").alias("loc"), (F.col("n") / (F.sum("n").over(same) + DOUBT)).alias("chance"),
-                        F.row_number().over(same.orderBy(F.desc("n"), "to_loc")).alias("rank")).where("rank <= 2")
-    totals = rows.where(F.col("day") < first).groupBy("to_loc").agg(F.count(F.lit(1)).alias("n"))
+    past = F.col("day") < F.lit(min(days, default=None)).cast("date")
+    totals = rows.where(past).groupBy("to_loc").agg(F.count(F.lit(1)).alias("n"))
     common = [F.lit(r["to_loc"]) for r in totals.orderBy(F.desc("n"), "to_loc").limit(2).collect()]
     other = F.coalesce(*[F.when(loc != F.col("from_loc"), loc) for loc in common], F.lit(None).cast("string"))
-    asked = rows.where(F.col("day") >= first).select("imsi", "epoch_s", "from_loc", "to_loc", F.explode(_contexts()).alias("context"))
-    found = asked.join(best, F.col("context") == F.col("known"), "left").groupBy("imsi", "epoch_s", "from_loc", "to_loc").agg(
-        F.max(F.when(F.col("loc") != F.col("from_loc"), F.struct("chance", "loc"))).alias("best"))
+
+    # a fixed number of tasks, as the few bytes dealt out say little about the work that follows
+    dealt = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "imsi")
+    key = ["imsi", "epoch_s", "from_loc", "to_loc"]
+    # past moves are counted; each move to predict keeps a row of its own, which counts for nothing
+    asked = [F.when(~past, F.col(c)).alias(c) for c in ("epoch_s", "from_loc")]
+    own = dealt.select("imsi", "to_loc", _contexts(SUBSCRIBER), *asked, F.when(past, F.lit(1)).alias("seen")).groupBy("context", *key).agg(
+        F.count("seen").alias("n"))
+    own = _with_proposals(own, "imsi", "context").where("epoch_s IS NOT NULL")
+    own = own.select(*key, _best()).groupBy(*key).agg(F.max("best").alias("best"))
+
+    shared = rows.where(past).select(_contexts(ANYBODY), "to_loc").groupBy("context", "to_loc").agg(F.count(F.lit(1)).alias("n"))
+    shared = _with_proposals(shared, "context").where("rank = 1").select("context", "first", "second")
+    anybody = rows.where(~past).select(*key, _contexts(ANYBODY)).join(shared, "context").select(*key, _best())
+    found = own.unionByName(anybody).groupBy(*key).agg(F.max("best").alias("best"))
     return found.select("imsi", times.epoch_to_ts(F.col("epoch_s")).alias("ts"), "from_loc", "to_loc",
                         F.coalesce("best.loc", other).alias("predicted_loc"))
 
